@@ -31,6 +31,8 @@ def first_in_group(
     through an equi-join on the group *and* the position, whose hash spreads a hot group
     over every partition. Rows with a NULL group column are never first.
     """
+    # A column that is part of the group is constant inside it and orders nothing.
+    order_cols = [c for c in order_cols if c not in group_cols]
     pos = F.struct(*[F.col(c) for c in order_cols])
     not_null = F.lit(True)
     for c in group_cols:

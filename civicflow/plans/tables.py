@@ -202,7 +202,8 @@ class VersionedSummaries:
             counts.append((name, self.spark.read.parquet(path).count()))
         return self.spark.createDataFrame(counts, "view_name string, row_count bigint")
 
-    def refresh_incremental(self, requests: DataFrame, appended: DataFrame) -> DataFrame:
+    def refresh_incremental(self, requests: DataFrame, appended: DataFrame,
+                            report: bool = True) -> DataFrame | None:
         """Recompute only the summary groups that appended rows touch; keep the rest.
 
         Touched groups are the distinct (date, borough) and (month, type) keys of the appended
@@ -218,7 +219,10 @@ class VersionedSummaries:
             fresh = fn(affected.drop(_derived_key(name)))
             kept = old.join(touched, keys, "left_anti")
             path = self.publish(name, kept.unionByName(fresh))
-            counts.append((name, self.spark.read.parquet(path).count(), fresh.count()))
+            if report:
+                counts.append((name, self.spark.read.parquet(path).count(), fresh.count()))
+        if not report:
+            return None
         return self.spark.createDataFrame(counts, "view_name string, row_count bigint, rewritten bigint")
 
 

@@ -69,7 +69,7 @@ class FileStreamLoad:
         inserted, _ = T.insert_if_absent(first.where(F.col("_keep")), self.wh.requests_path, self.clock())
         table = T.read_requests(spark, self.wh.requests_path)
         touched = table.join(Q.clean_rows(labelled).select("unique_key"), "unique_key", "left_semi")
-        self.summaries(spark).refresh_incremental(table, touched)
+        self.summaries(spark).refresh_incremental(table, touched, report=False)
         return inserted
 
 
@@ -80,18 +80,21 @@ def start_file_stream(
     checkpoint_location: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    base: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over `incoming` (searched recursively for *.csv files).
 
     With `available_now` the query processes every file present and stops; otherwise it
     keeps polling. Files are picked up in arrival order, at most `max_files_per_trigger`
-    per micro-batch, and within a micro-batch in path order.
+    per micro-batch, and within a micro-batch in path order. File names are reported
+    relative to `base` (by default the watched folder).
     """
     configure(spark)
     load.initialise_summaries(spark)
-    base = _base_path(incoming)
+    base = _base_path(base if base is not None else incoming)
     files = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .option("maxFilesPerTrigger", max_files_per_trigger)
