@@ -241,3 +241,124 @@ def quarantine_sample(
 
 def normalize_borough_column(feed: DataFrame) -> DataFrame:
     return feed.select("src_file", "src_row", normalize_category("borough").alias("borough"))
+
+
+# Reference SQL (DuckDB dialect) over `request_feed` and `service_requests` views, built on
+# the labelled-feed statement; tests compare each with its Spark job.
+
+
+def labelled_feed_sql() -> str:
+    """The labelled-feed reference statement (one row per landed row)."""
+    import os
+
+    path = os.path.join(os.path.dirname(os.path.dirname(__file__)), "operators", "labelled_feed.sql")
+    with open(path, encoding="utf-8") as fh:
+        return fh.read()
+
+
+def _over_labelled(select: str) -> str:
+    return f"WITH labelled AS ({labelled_feed_sql()}) {select}"
+
+
+def clean_records_sql() -> str:
+    return _over_labelled("SELECT src_file, src_row, disposition FROM labelled")
+
+
+def parse_records_sql() -> str:
+    return _over_labelled(
+        "SELECT src_file, src_row, unique_key, created_at, closed_at, complaint_type, descriptor, "
+        "borough, latitude, longitude, parse_error FROM labelled"
+    )
+
+
+def disposition_counts_sql() -> str:
+    return _over_labelled("SELECT disposition, count(*) AS rows FROM labelled GROUP BY 1")
+
+
+def disposition_by_file_sql() -> str:
+    return _over_labelled("SELECT src_file, disposition, count(*) AS rows FROM labelled GROUP BY 1, 2")
+
+
+def valid_requests_by_day_borough_sql() -> str:
+    return _over_labelled(
+        "SELECT CAST(created_at AS DATE) AS complaint_date, borough, count(*) AS complaint_count "
+        "FROM labelled WHERE disposition = 'clean' AND borough IS NOT NULL GROUP BY 1, 2"
+    )
+
+
+def new_keys_sql() -> str:
+    return _over_labelled(
+        "SELECT unique_key, src_file, src_row FROM labelled WHERE disposition = 'clean' "
+        "AND unique_key NOT IN (SELECT unique_key FROM service_requests)"
+    )
+
+
+def dedup_first_sql() -> str:
+    return _over_labelled(
+        "SELECT unique_key, src_file, src_row, created_at, closed_at, complaint_type, descriptor, "
+        "borough, latitude, longitude FROM labelled WHERE parse_error IS NULL "
+        "QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY src_file, src_row, copy_no) = 1"
+    )
+
+
+def run_counters_sql() -> str:
+    return _over_labelled(
+        """SELECT count(*) AS rows_in,
+               count(*) FILTER (WHERE parse_error IS NOT NULL) AS parse_errors,
+               count(*) FILTER (WHERE parse_error IS NULL) AS extracted,
+               count(*) FILTER (WHERE disposition = 'duplicate') AS duplicates,
+               count(*) FILTER (WHERE disposition IN ('non_positive_key', 'bad_borough',
+                   'out_of_bounds', 'closed_before_created')) AS invalid,
+               count(*) FILTER (WHERE disposition NOT IN ('clean', 'malformed_row', 'bad_key',
+                   'bad_created', 'bad_closed')) AS rejected,
+               count(*) FILTER (WHERE disposition = 'clean') AS would_load,
+               count(*) FILTER (WHERE disposition = 'clean'
+                   AND unique_key IN (SELECT unique_key FROM service_requests)) AS already_present,
+               count(*) FILTER (WHERE disposition = 'clean'
+                   AND unique_key NOT IN (SELECT unique_key FROM service_requests)) AS new_rows
+           FROM labelled"""
+    )
+
+
+def etl_dry_run_sql(batch_size: int = C.DEFAULT_BATCH_SIZE) -> str:
+    return _over_labelled(
+        f"""SELECT count(*) AS rows_in,
+               count(*) FILTER (WHERE parse_error IS NOT NULL) AS parse_errors,
+               count(*) FILTER (WHERE parse_error IS NULL) AS extracted,
+               CAST(ceil(count(*) FILTER (WHERE parse_error IS NULL) / {max(int(batch_size), 1)}.0) AS BIGINT) AS batches,
+               count(*) FILTER (WHERE disposition = 'duplicate') AS duplicates,
+               count(*) FILTER (WHERE disposition IN ('non_positive_key', 'bad_borough',
+                   'out_of_bounds', 'closed_before_created')) AS invalid,
+               count(*) FILTER (WHERE disposition NOT IN ('clean', 'malformed_row', 'bad_key',
+                   'bad_created', 'bad_closed')) AS rejected,
+               count(*) FILTER (WHERE disposition = 'clean') AS would_load
+           FROM labelled"""
+    )
+
+
+def coordinate_quality_by_borough_sql() -> str:
+    return _over_labelled(
+        """SELECT borough, count(*) AS rows,
+               count(*) FILTER (WHERE latitude IS NULL AND longitude IS NULL) AS both_missing,
+               count(*) FILTER (WHERE (latitude IS NULL) <> (longitude IS NULL)) AS one_missing,
+               count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT
+                   (latitude BETWEEN 40.4 AND 41.2 AND longitude BETWEEN -74.3 AND -73.4)) AS outside_box,
+               count(*) FILTER (WHERE latitude BETWEEN 40.4 AND 41.2 AND longitude BETWEEN -74.3 AND -73.4)
+                   AS inside_box
+           FROM labelled WHERE parse_error IS NULL GROUP BY 1"""
+    )
+
+
+def key_conflicts_sql() -> str:
+    return _over_labelled(
+        """SELECT l.unique_key, s.closed_at AS stored_closed_at, l.closed_at AS feed_closed_at,
+               NOT (l.created_at IS NOT DISTINCT FROM s.created_at AT TIME ZONE 'UTC'
+                    AND l.closed_at IS NOT DISTINCT FROM s.closed_at AT TIME ZONE 'UTC'
+                    AND l.complaint_type IS NOT DISTINCT FROM s.complaint_type
+                    AND l.descriptor IS NOT DISTINCT FROM s.descriptor
+                    AND l.borough IS NOT DISTINCT FROM s.borough
+                    AND l.latitude IS NOT DISTINCT FROM s.latitude
+                    AND l.longitude IS NOT DISTINCT FROM s.longitude) AS differs
+           FROM labelled l JOIN service_requests s USING (unique_key)
+           WHERE l.disposition = 'clean'"""
+    )

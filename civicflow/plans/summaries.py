@@ -220,3 +220,77 @@ def table_statistics(table: DataFrame, rsd: float = 0.01) -> DataFrame:
         for name in table.columns
     ]
     return one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+
+
+# Reference SQL (DuckDB dialect) over a `service_requests` view, stating each summary
+# independently of the Spark plan; tests compare the two.
+
+RECORD_COUNT_SQL = "SELECT count(*) AS record_count FROM service_requests"
+
+COMPLAINTS_BY_DAY_BOROUGH_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS complaint_date, borough,
+       count(*) AS complaint_count
+FROM service_requests WHERE borough IS NOT NULL GROUP BY 1, 2
+"""
+
+COMPLAINTS_BY_TYPE_MONTH_SQL = """
+SELECT date_trunc('month', created_at AT TIME ZONE 'UTC') AS month, complaint_type,
+       count(*) AS complaint_count,
+       CAST(sum(epoch_us(closed_at) - epoch_us(created_at)) AS DOUBLE)
+           / (count(closed_at) * 3600000000.0) AS avg_resolution_hours
+FROM service_requests WHERE complaint_type IS NOT NULL GROUP BY 1, 2
+"""
+
+COMPLAINTS_BY_BOROUGH_SQL = """
+SELECT borough, count(*) AS count FROM service_requests GROUP BY 1
+ORDER BY count DESC, borough ASC NULLS LAST
+"""
+
+HIGH_WATERMARK_SQL = """
+SELECT max(created_at) AS last_created_at,
+       max(unique_key) FILTER (WHERE created_at = (SELECT max(created_at) FROM service_requests))
+           AS last_unique_key
+FROM service_requests
+"""
+
+RECENT_COMPLAINTS_SQL = """
+SELECT unique_key, created_at, complaint_type, borough FROM service_requests
+ORDER BY created_at DESC, unique_key DESC LIMIT 10
+"""
+
+DAILY_VOLUME_RESOLUTION_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS created,
+       count(closed_at) AS closed, count(*) - count(closed_at) AS open,
+       CAST(sum(epoch_us(closed_at) - epoch_us(created_at)) AS DOUBLE)
+           / (count(closed_at) * 3600000000.0) AS avg_resolution_hours,
+       max(epoch_us(closed_at) - epoch_us(created_at)) / 3600000000.0 AS max_resolution_hours
+FROM service_requests GROUP BY 1
+"""
+
+MONTHLY_BOROUGH_RESOLUTION_SQL = """
+SELECT date_trunc('month', created_at AT TIME ZONE 'UTC') AS month, borough,
+       count(*) AS requests, count(closed_at) AS closed,
+       CAST(sum(epoch_us(closed_at) - epoch_us(created_at)) AS DOUBLE)
+           / (count(closed_at) * 3600000000.0) AS avg_resolution_hours
+FROM service_requests WHERE borough IS NOT NULL GROUP BY 1, 2
+"""
+
+OPEN_BACKLOG_BY_BOROUGH_SQL = """
+SELECT borough, count(*) AS open_requests, min(created_at) AS oldest_created_at
+FROM service_requests WHERE closed_at IS NULL GROUP BY 1
+"""
+
+TOP_TYPES_BY_BOROUGH_SQL = """
+SELECT borough, CAST(rank AS INTEGER) AS rank, complaint_type, requests FROM (
+    SELECT borough, complaint_type, count(*) AS requests,
+           row_number() OVER (PARTITION BY borough ORDER BY count(*) DESC, complaint_type) AS rank
+    FROM service_requests WHERE borough IS NOT NULL GROUP BY 1, 2
+) WHERE rank <= 5
+"""
+
+INGESTION_LAG_BY_DAY_SQL = """
+SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_day, count(*) AS rows,
+       avg((epoch_us(ingested_at) - epoch_us(created_at)) / 3600000000.0) AS avg_lag_hours,
+       max((epoch_us(ingested_at) - epoch_us(created_at)) / 3600000000.0) AS max_lag_hours
+FROM service_requests GROUP BY 1
+"""
