@@ -32,18 +32,21 @@ _TIMESTAMP_SHAPES = {
 }
 
 
-def parse_key(c: Column | str) -> Column:
-    """Signed 64-bit integer from trimmed text, or NULL when the text is not one."""
-    t = trim_white_space(_col(c))
+def parse_key(c: Column | str, trimmed: bool = False) -> Column:
+    """Signed 64-bit integer from trimmed text, or NULL when the text is not one.
+    Pass `trimmed=True` when the column is already trimmed."""
+    t = _col(c) if trimmed else trim_white_space(_col(c))
     return F.when(t.rlike(_KEY_SHAPE), t.try_cast("long"))
 
 
-def parse_timestamp(c: Column | str, formats: tuple[str, ...] = TIMESTAMP_FORMATS) -> Column:
+def parse_timestamp(
+    c: Column | str, formats: tuple[str, ...] = TIMESTAMP_FORMATS, trimmed: bool = False
+) -> Column:
     """UTC timestamp from trimmed text in the first layout that fits, else NULL.
 
     Relies on the session time zone being UTC (see `civicflow.session.configure`).
     """
-    t = trim_white_space(_col(c))
+    t = _col(c) if trimmed else trim_white_space(_col(c))
     attempts = []
     for fmt in formats:
         parsed = F.try_to_timestamp(t, F.lit(fmt))
@@ -52,9 +55,9 @@ def parse_timestamp(c: Column | str, formats: tuple[str, ...] = TIMESTAMP_FORMAT
     return F.coalesce(*attempts)
 
 
-def parse_coordinate(c: Column | str) -> Column:
+def parse_coordinate(c: Column | str, trimmed: bool = False) -> Column:
     """Double from trimmed decimal text (or nan / inf / infinity), else NULL."""
-    t = trim_white_space(_col(c))
+    t = _col(c) if trimmed else trim_white_space(_col(c))
     return (
         F.when(t.rlike(_FLOAT_SHAPE), t.try_cast("double"))
         .when(t.rlike(_NAN_SHAPE), F.lit(float("nan")))

@@ -18,6 +18,16 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores (a
+    single large file or row group) round-robin before CPU-heavy parsing. Inputs that
+    already fill the cluster are returned unchanged, so large inputs pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def first_in_group(
     df: DataFrame,
     group_cols: list[str],
@@ -33,18 +43,12 @@ def first_in_group(
     """
     # A column that is part of the group is constant inside it and orders nothing.
     order_cols = [c for c in order_cols if c not in group_cols]
-    pos = F.struct(*[F.col(c) for c in order_cols])
-    not_null = F.lit(True)
-    for c in group_cols:
-        not_null = not_null & F.col(c).isNotNull()
-    firsts = (
-        df.where(not_null)
-        .groupBy(*group_cols)
-        .agg(F.min(pos).alias("_first"))
-        .select(*group_cols, *[F.col(f"_first.{c}").alias(c) for c in order_cols])
-        .withColumn(flag, F.lit(True))
-    )
     keys = list(group_cols) + list(order_cols)
+    # Hash-partition the rows by group and position once: that is the partitioning the join
+    # needs, and both branches (aggregate and join) reuse the one exchange, so the input
+    # plan is evaluated once.
+    df = df.repartition(*keys)
+    firsts = firsts_from(df, group_cols, order_cols, flag)
     joined = df.join(firsts, on=keys, how="left")
     return joined.select(
         *[F.col(c) for c in df.columns],
@@ -52,6 +56,18 @@ def first_in_group(
     )
 
 
+def firsts_from(df: DataFrame, group_cols, order_cols, flag: str) -> DataFrame:
+    """The earliest position per group (an aggregate combined map-side). A group with a
+    NULL key column never matches in the equi-join that follows, so it needs no filter."""
+    pos = F.struct(*[F.col(c) for c in order_cols])
+    return (
+        df.groupBy(*group_cols)
+        .agg(F.min(pos).alias("_first"))
+        .select(*group_cols, *[F.col(f"_first.{c}").alias(c) for c in order_cols])
+        .withColumn(flag, F.lit(True))
+    )
+
+
 def global_ordinal(
     df: DataFrame,
     order_cols: list[str],

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
+from civicflow.operators.ordering import spread
 from civicflow.functions import (
     normalize_category,
     parse_coordinate,
@@ -51,37 +52,53 @@ def parse_records(
     The first failing check names the error: malformed_row, bad_key, bad_created,
     bad_closed. Error rows get NULL typed columns. Columns in `keep` (and any row id) pass
     through unchanged.
+
+    Each text field is trimmed once in its own projection and every parser reads the
+    trimmed value, so no trim or timestamp parse is evaluated twice per row.
     """
-    key = parse_key("unique_key")
-    created = parse_timestamp("created_date", formats)
-    closed = parse_timestamp("closed_date", formats)
-    staged = feed.select(
-        *[F.col(c) for c in feed.columns if c in keep or c.startswith("_")],
+    feed = spread(feed)
+    passthrough = [F.col(c) for c in feed.columns if c in keep or c.startswith("_")]
+    trimmed = feed.select(
+        *passthrough,
         malformed_flag(feed).alias("_malformed"),
-        key.alias("_key"),
-        created.alias("_created"),
-        closed.alias("_closed"),
-        closed_state(F.col("closed_date"), closed).alias("_closed_state"),
+        trim_white_space("unique_key").alias("_t_key"),
+        trim_white_space("created_date").alias("_t_created"),
+        trim_white_space("closed_date").alias("_t_closed"),
         trim_text("complaint_type", null_as_empty=True).alias("_type"),
         trim_text("descriptor").alias("_descriptor"),
         normalize_category("borough").alias("_borough"),
-        parse_coordinate("latitude").alias("_lat"),
-        parse_coordinate("longitude").alias("_lon"),
+        trim_white_space("latitude").alias("_t_lat"),
+        trim_white_space("longitude").alias("_t_lon"),
     )
+    kept = [c for c in trimmed.columns if not c.startswith("_") or c == "_row_id"]
+    staged = trimmed.select(
+        *kept,
+        "_malformed",
+        parse_key(F.col("_t_key"), trimmed=True).alias("_key"),
+        parse_timestamp(F.col("_t_created"), formats, trimmed=True).alias("_created"),
+        parse_timestamp(F.col("_t_closed"), formats, trimmed=True).alias("_closed"),
+        F.col("_t_closed"),
+        "_type",
+        "_descriptor",
+        "_borough",
+        parse_coordinate(F.col("_t_lat"), trimmed=True).alias("_lat"),
+        parse_coordinate(F.col("_t_lon"), trimmed=True).alias("_lon"),
+    )
+    closed_bad = F.col("_t_closed").isNotNull() & (F.col("_t_closed") != "") & F.col("_closed").isNull()
     error = (
         F.when(F.col("_malformed"), F.lit(C.MALFORMED_ROW))
         .when(F.col("_key").isNull(), F.lit(C.BAD_KEY))
         .when(F.col("_created").isNull(), F.lit(C.BAD_CREATED))
-        .when(F.col("_closed_state") == CLOSED_BAD, F.lit(C.BAD_CLOSED))
+        .when(closed_bad, F.lit(C.BAD_CLOSED))
     )
-    ok = error.isNull()
+    labelled = staged.withColumn("parse_error", error)
+    ok = F.col("parse_error").isNull()
 
     def typed(c: str) -> Column:
         return F.when(ok, F.col(c))
 
-    passthrough = [c for c in staged.columns if not c.startswith("_") or c == "_row_id"]
-    return staged.select(
-        *passthrough,
+    return labelled.select(
+        *kept,
         typed("_key").alias("unique_key"),
         typed("_created").alias("created_at"),
         typed("_closed").alias("closed_at"),
@@ -90,5 +107,5 @@ def parse_records(
         typed("_borough").alias("borough"),
         typed("_lat").alias("latitude"),
         typed("_lon").alias("longitude"),
-        error.alias("parse_error"),
+        "parse_error",
     )
