@@ -32,6 +32,11 @@ _TIMESTAMP_SHAPES = {
 }
 
 
+# Layouts that Spark's string-to-timestamp cast reads exactly as the pattern would, once
+# the text has the layout's shape.
+_NATIVE_LAYOUTS = {"yyyy-M-d H:m:s", "yyyy-M-d'T'H:m:s", "yyyy-M-d"}
+
+
 def parse_key(c: Column | str, trimmed: bool = False) -> Column:
     """Signed 64-bit integer from trimmed text, or NULL when the text is not one.
     Pass `trimmed=True` when the column is already trimmed."""
@@ -49,8 +54,14 @@ def parse_timestamp(
     t = _col(c) if trimmed else trim_white_space(_col(c))
     attempts = []
     for fmt in formats:
-        parsed = F.try_to_timestamp(t, F.lit(fmt))
         shape = _TIMESTAMP_SHAPES.get(fmt)
+        if fmt in _NATIVE_LAYOUTS:
+            # Inside the exact shape these layouts are a subset of what Spark's own
+            # string-to-timestamp cast reads (one- or two-digit fields, a valid date and
+            # time, no fraction or zone), and the cast is far cheaper than a pattern parse.
+            parsed = t.try_cast("timestamp")
+        else:
+            parsed = F.try_to_timestamp(t, F.lit(fmt))
         attempts.append(F.when(t.rlike(shape), parsed) if shape else parsed)
     return F.coalesce(*attempts)
 

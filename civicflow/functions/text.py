@@ -22,9 +22,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_WHITE_SPACE_CHARS = list(WHITE_SPACE)
+
+
 def trim_white_space(c: Column | str) -> Column:
-    """Strip White_Space characters from both ends; inner text and case are kept."""
-    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+    """Strip White_Space characters from both ends; inner text and case are kept.
+
+    Most values have nothing to strip, so the first and last characters are checked first
+    (two set lookups) and only values that need it are trimmed, which copies the text."""
+    c = _col(c)
+    edge = F.substring(c, 1, 1).isin(*_WHITE_SPACE_CHARS) | F.substring(c, -1, 1).isin(*_WHITE_SPACE_CHARS)
+    return F.when(edge, F.btrim(c, F.lit(WHITE_SPACE))).otherwise(c)
 
 
 def trim_text(c: Column | str, null_as_empty: bool = False) -> Column:

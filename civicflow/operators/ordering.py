@@ -25,7 +25,11 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    # Hashing the row id (or the whole row) is deterministic without the sort that a
+    # round-robin repartition needs to be repeatable after a lost task; partitioning by the
+    # row id is also what de-duplication joins on, so that join needs no second shuffle.
+    keys = [ROW_ID] if ROW_ID in df.columns else df.columns
+    return df.repartition(*keys)
 
 
 def first_in_group(
@@ -34,22 +38,20 @@ def first_in_group(
     order_cols: list[str],
     flag: str = "is_first",
 ) -> DataFrame:
-    """Mark the earliest row of each group, ordered by `order_cols` (which must be unique).
+    """Mark the earliest row of each group, ordered by `order_cols`, whose last column must
+    be unique per row (the row id).
 
     The earliest position per group comes from an aggregate, which combines map-side, so a
-    group holding a third of all rows never lands in one task. Rows then meet that position
-    through an equi-join on the group *and* the position, whose hash spreads a hot group
-    over every partition. Rows with a NULL group column are never first.
+    group holding a third of all rows never lands in one task. The winning row is then
+    identified by its unique id alone, and rows meet the winners through an equi-join on
+    that one long column: its hash spreads a hot group evenly over every partition, and
+    sorting or hashing a long is cheap. Rows with a NULL group column are never first.
     """
     # A column that is part of the group is constant inside it and orders nothing.
     order_cols = [c for c in order_cols if c not in group_cols]
-    keys = list(group_cols) + list(order_cols)
-    # Hash-partition the rows by group and position once: that is the partitioning the join
-    # needs, and both branches (aggregate and join) reuse the one exchange, so the input
-    # plan is evaluated once.
-    df = df.repartition(*keys)
+    row_id = order_cols[-1]
     firsts = firsts_from(df, group_cols, order_cols, flag)
-    joined = df.join(firsts, on=keys, how="left")
+    joined = df.join(firsts, on=row_id, how="left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.coalesce(F.col(flag), F.lit(False)).alias(flag),
@@ -57,14 +59,18 @@ def first_in_group(
 
 
 def firsts_from(df: DataFrame, group_cols, order_cols, flag: str) -> DataFrame:
-    """The earliest position per group (an aggregate combined map-side). A group with a
-    NULL key column never matches in the equi-join that follows, so it needs no filter."""
+    """Row id of the earliest row per group (an aggregate combined map-side). The first row
+    of a group with a NULL key column is flagged false. That is a projection, not a filter:
+    a filter on the group key would be pushed below the aggregate and re-evaluate the
+    expressions that compute the key."""
     pos = F.struct(*[F.col(c) for c in order_cols])
+    present = F.lit(True)
+    for c in group_cols:
+        present = present & F.col(c).isNotNull()
     return (
         df.groupBy(*group_cols)
         .agg(F.min(pos).alias("_first"))
-        .select(*group_cols, *[F.col(f"_first.{c}").alias(c) for c in order_cols])
-        .withColumn(flag, F.lit(True))
+        .select(F.col(f"_first.{order_cols[-1]}").alias(order_cols[-1]), present.alias(flag))
     )
 
 
