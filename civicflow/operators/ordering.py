@@ -28,8 +28,11 @@ def spread(df: DataFrame) -> DataFrame:
     # Hashing the row id (or the whole row) is deterministic without the sort that a
     # round-robin repartition needs to be repeatable after a lost task; partitioning by the
     # row id is also what de-duplication joins on, so that join needs no second shuffle.
+    # The count is explicit so adaptive execution does not merge the spread back into one
+    # task, and equal to the shuffle width so the join keeps this partitioning.
     keys = [ROW_ID] if ROW_ID in df.columns else df.columns
-    return df.repartition(*keys)
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(cores, width), *keys)
 
 
 def first_in_group(

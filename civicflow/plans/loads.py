@@ -82,6 +82,15 @@ def table_watermark(spark: SparkSession, table_path: str) -> tuple:
     return (row["last_created_at"], row["last_unique_key"])
 
 
+def table_state(spark: SparkSession, table_path: str) -> tuple[int, tuple]:
+    """Row count and watermark of the stored table, in one scan."""
+    row = T.read_requests(spark, table_path).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("created_at", "unique_key")).alias("w")
+    ).first()
+    w = row["w"]
+    return row["n"], ((w["created_at"], w["unique_key"]) if w is not None else (None, None))
+
+
 def write_quarantine(labelled_raw: DataFrame, wh: Warehouse, run_id: str, run_date: dt.date) -> None:
     """Rejected rows with their raw text, as CSV, one folder per run date and run."""
     (
@@ -146,8 +155,7 @@ def full_load(
         t2 = time.perf_counter()
         inserted, stamp = T.insert_if_absent(Q.clean_rows(labelled), wh.requests_path, clock())
         t3 = time.perf_counter()
-        table_rows = T.read_requests(spark, wh.requests_path).count()
-        wm = table_watermark(spark, wh.requests_path)
+        table_rows, wm = table_state(spark, wh.requests_path)
         run.finish("completed", counters["rows_in"], inserted, counters["rows_in"] - inserted, wm)
     except Exception:
         run.finish("failed")
