@@ -82,3 +82,25 @@ class Ledger:
 
     def watermark(self) -> tuple[dt.datetime | None, int | None]:
         return completed_watermark(self.read())
+
+
+# Reference SQL (DuckDB dialect) over `etl_watermarks` and `service_requests` views.
+
+RUN_LEDGER_SQL = """
+SELECT id, run_id, last_created_at, last_unique_key, run_mode, rows_processed, rows_inserted,
+       rows_skipped, started_at, completed_at, status
+FROM etl_watermarks QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY id DESC) = 1
+ORDER BY started_at, id
+"""
+
+LAST_RUN_REPORT_SQL = """
+WITH latest AS (
+    SELECT arg_max(run_id, (started_at, id)) AS run_id FROM etl_watermarks),
+state AS (
+    SELECT * FROM etl_watermarks WHERE run_id = (SELECT run_id FROM latest)
+    QUALIFY row_number() OVER (ORDER BY id DESC) = 1)
+SELECT s.run_id, s.status, s.run_mode, s.started_at, s.completed_at, s.rows_processed,
+       s.rows_inserted, s.rows_skipped, s.last_created_at, s.last_unique_key,
+       (SELECT count(*) FROM service_requests) AS record_count
+FROM (SELECT 1) one LEFT JOIN state s ON true
+"""

@@ -247,15 +247,30 @@ def normalize_borough_column(feed: DataFrame) -> DataFrame:
 # the labelled-feed statement; tests compare each with its Spark job.
 
 
-def labelled_feed_sql() -> str:
-    """The labelled-feed reference statement (one row per landed row)."""
+def _sql_file(name: str) -> str:
     import os
 
-    path = os.path.join(os.path.dirname(os.path.dirname(__file__)), "operators", "labelled_feed.sql")
+    path = os.path.join(os.path.dirname(os.path.dirname(__file__)), "operators", name)
     with open(path, encoding="utf-8") as fh:
         return fh.read()
 
 
+def parsed_feed_sql() -> str:
+    """The parsed-feed reference statement: every landed row, every field parsed."""
+    return _sql_file("parsed_feed.sql")
+
+
+def labelled_feed_sql() -> str:
+    """The labelled-feed reference statement (one row per landed row)."""
+    labelled = _sql_file("labelled_feed.sql")
+    body = labelled[labelled.index("\nWITH ") + len("\nWITH "):]
+    return f"WITH parsed AS ({parsed_feed_sql()}), {body}"
+
+
+def _over_parsed(select: str) -> str:
+    return f"WITH parsed AS ({parsed_feed_sql()}) {select}"
+
+
 def _over_labelled(select: str) -> str:
     return f"WITH labelled AS ({labelled_feed_sql()}) {select}"
 
@@ -362,3 +377,135 @@ def key_conflicts_sql() -> str:
            FROM labelled l JOIN service_requests s USING (unique_key)
            WHERE l.disposition = 'clean'"""
     )
+
+
+def parse_keys_sql() -> str:
+    return _over_parsed("SELECT src_file, src_row, unique_key AS key, unique_key IS NOT NULL AS key_ok FROM parsed")
+
+
+def parse_timestamps_sql() -> str:
+    return _over_parsed(
+        "SELECT src_file, src_row, created_at, created_at IS NOT NULL AS created_ok FROM parsed")
+
+
+def parse_optional_timestamps_sql() -> str:
+    return _over_parsed(
+        """SELECT src_file, src_row, closed_at,
+               CASE WHEN cl IS NULL OR cl = '' THEN 'absent'
+                    WHEN closed_at IS NOT NULL THEN 'parsed' ELSE 'bad' END AS closed_state
+           FROM parsed""")
+
+
+def parse_coordinates_sql() -> str:
+    return _over_parsed("SELECT src_file, src_row, latitude, longitude FROM parsed")
+
+
+def trim_text_sql() -> str:
+    return _over_parsed("SELECT src_file, src_row, complaint_type, descriptor FROM parsed")
+
+
+def normalize_category_sql() -> str:
+    return _over_parsed("SELECT src_file, src_row, borough FROM parsed")
+
+
+def normalize_or_null_sql() -> str:
+    return _over_parsed(
+        "SELECT src_file, src_row, CASE WHEN borough IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', "
+        "'STATEN ISLAND') THEN borough END AS borough FROM parsed")
+
+
+_RULES_SQL = {
+    "non_positive_key": "unique_key > 0",
+    "bad_borough": "borough IS NULL OR borough IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND')",
+    "out_of_bounds": "latitude IS NULL OR longitude IS NULL OR "
+                     "(latitude BETWEEN 40.4 AND 41.2 AND longitude BETWEEN -74.3 AND -73.4)",
+    "closed_before_created": "closed_at IS NULL OR closed_at >= created_at",
+    "blank_type": "length(complaint_type) > 0",
+}
+
+
+def rule_sql(columns: str, rule: str) -> str:
+    return _over_parsed(
+        f"SELECT src_file, src_row, {columns}, coalesce({_RULES_SQL[rule]}, false) AS passes "
+        "FROM parsed WHERE parse_error IS NULL")
+
+
+def rule_violations_sql() -> str:
+    items = ", ".join(f"CASE WHEN NOT coalesce({cond}, false) THEN '{label}' END"
+                      for label, cond in _RULES_SQL.items())
+    return _over_parsed(
+        f"""SELECT src_file, src_row, unique_key, failed FROM (
+               SELECT src_file, src_row, unique_key, list_filter([{items}], lambda x: x IS NOT NULL) AS failed
+               FROM parsed WHERE parse_error IS NULL)
+           WHERE len(failed) > 0""")
+
+
+def duplicate_key_report_sql() -> str:
+    return _over_parsed(
+        """SELECT unique_key, count(*) AS copies,
+               count(DISTINCT (created_at, closed_at, complaint_type, descriptor, borough, latitude, longitude)) AS versions,
+               arg_min(src_file, (src_file, src_row, copy_no)) AS first_src_file,
+               arg_min(src_row, (src_file, src_row, copy_no)) AS first_src_row
+           FROM parsed WHERE parse_error IS NULL
+           GROUP BY unique_key HAVING count(*) >= 2""")
+
+
+def complaint_type_spellings_sql() -> str:
+    ws = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    return f"""WITH spellings AS (
+                   SELECT upper(regexp_replace(complaint_type, '^{ws}+|{ws}+$', '', 'g')) AS type_key,
+                          complaint_type, count(*) AS n
+                   FROM request_feed WHERE complaint_type IS NOT NULL GROUP BY 1, 2)
+               SELECT type_key, count(*) AS spellings, sum(n) AS rows,
+                      arg_min(complaint_type, (-n, complaint_type)) AS most_common
+               FROM spellings GROUP BY 1"""
+
+
+def batch_assign_sql(batch_size: int = C.DEFAULT_BATCH_SIZE) -> str:
+    n = max(int(batch_size), 1)
+    return _over_parsed(
+        f"""SELECT src_file, src_row, ordinal, ordinal // {n} AS batch FROM (
+               SELECT src_file, src_row,
+                      row_number() OVER (ORDER BY src_file, src_row, copy_no) - 1 AS ordinal
+               FROM parsed WHERE parse_error IS NULL)""")
+
+
+def quarantine_rows_sql(run_id: str = "review") -> str:
+    return _over_labelled(
+        f"""SELECT l.src_file, l.src_row, r.unique_key, r.created_date, r.closed_date, r.complaint_type,
+                   r.descriptor, r.borough, r.latitude, r.longitude, l.disposition, '{run_id}' AS run_id
+            FROM labelled l JOIN (SELECT DISTINCT * FROM request_feed) r
+              ON l.src_file = r.src_file AND l.src_row = r.src_row
+            WHERE l.disposition <> 'clean'""")
+
+
+def late_rows_report_sql() -> str:
+    return _over_labelled(
+        """, w AS (
+               SELECT arg_max(last_created_at, (completed_at, id)) AS wt,
+                      arg_max(last_unique_key, (completed_at, id)) AS wk
+               FROM etl_watermarks WHERE status = 'completed' AND last_created_at IS NOT NULL)
+           SELECT date_trunc('month', l.created_at) AS month, count(*) AS late_rows,
+                  max(floor((epoch_us(w.wt AT TIME ZONE 'UTC') - epoch_us(l.created_at)) / 86400000000.0))::BIGINT
+                      AS max_days_behind
+           FROM labelled l, w
+           WHERE l.disposition = 'clean' AND w.wt IS NOT NULL
+             AND (l.created_at < w.wt AT TIME ZONE 'UTC'
+                  OR (l.created_at = w.wt AT TIME ZONE 'UTC' AND l.unique_key <= w.wk))
+             AND l.unique_key NOT IN (SELECT unique_key FROM service_requests)
+           GROUP BY 1""")
+
+
+def dedup_per_batch_sql(batch_size: int = C.DEFAULT_BATCH_SIZE) -> str:
+    n = max(int(batch_size), 1)
+    passes = " AND ".join(f"coalesce({cond}, false)" for label, cond in _RULES_SQL.items()
+                          if label != "blank_type")
+    return _over_parsed(
+        f""", batched AS (
+               SELECT *, (row_number() OVER (ORDER BY src_file, src_row, copy_no) - 1) // {n} AS batch
+               FROM parsed WHERE parse_error IS NULL),
+           survivors AS (
+               SELECT * FROM batched
+               QUALIFY row_number() OVER (PARTITION BY batch, unique_key ORDER BY src_file, src_row, copy_no) = 1)
+           SELECT unique_key, batch, src_file, src_row FROM survivors WHERE {passes}
+           QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY batch, src_file, src_row, copy_no) = 1""")

@@ -294,3 +294,15 @@ SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_day, count(*) AS r
        max((epoch_us(ingested_at) - epoch_us(created_at)) / 3600000000.0) AS max_lag_hours
 FROM service_requests GROUP BY 1
 """
+
+ORDERED_DAY_BOROUGH_SQL = COMPLAINTS_BY_DAY_BOROUGH_SQL + " ORDER BY complaint_date DESC, borough ASC"
+
+ORDERED_TYPE_MONTH_SQL = (
+    COMPLAINTS_BY_TYPE_MONTH_SQL + " ORDER BY month DESC, complaint_count DESC, complaint_type ASC"
+)
+
+LOOKUP_REQUESTS_SQL = """
+SELECT * FROM service_requests
+WHERE created_at >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2022-02-01 00:00:00+00'
+  AND borough = 'BROOKLYN'
+"""

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from civicflow import jobs
+from civicflow.plans import ledger as L
 from civicflow.plans import quality as Q
 from civicflow.plans import summaries as S
 
@@ -35,6 +36,30 @@ CASES = [
     ("etl_dry_run", jobs.etl_dry_run, Q.etl_dry_run_sql()),
     ("coordinate_quality_by_borough", jobs.coordinate_quality_by_borough, Q.coordinate_quality_by_borough_sql()),
     ("key_conflicts", jobs.key_conflicts, Q.key_conflicts_sql()),
+    ("ordered_day_borough", jobs.ordered_day_borough, S.ORDERED_DAY_BOROUGH_SQL),
+    ("ordered_type_month", jobs.ordered_type_month, S.ORDERED_TYPE_MONTH_SQL),
+    ("lookup_requests", jobs.lookup_requests, S.LOOKUP_REQUESTS_SQL),
+    ("run_ledger", jobs.run_ledger, L.RUN_LEDGER_SQL),
+    ("last_run_report", jobs.last_run_report, L.LAST_RUN_REPORT_SQL),
+    ("parse_keys", jobs.parse_keys, Q.parse_keys_sql()),
+    ("parse_timestamps", jobs.parse_timestamps, Q.parse_timestamps_sql()),
+    ("parse_optional_timestamps", jobs.parse_optional_timestamps, Q.parse_optional_timestamps_sql()),
+    ("parse_coordinates", jobs.parse_coordinates, Q.parse_coordinates_sql()),
+    ("trim_text", jobs.trim_text_job, Q.trim_text_sql()),
+    ("normalize_category", jobs.normalize_category_job, Q.normalize_category_sql()),
+    ("normalize_or_null", jobs.normalize_or_null_job, Q.normalize_or_null_sql()),
+    ("rule_positive_key", jobs.rule_positive_key, Q.rule_sql("unique_key", "non_positive_key")),
+    ("rule_allowlist", jobs.rule_allowlist, Q.rule_sql("borough", "bad_borough")),
+    ("rule_bounding_box", jobs.rule_bounding_box, Q.rule_sql("latitude, longitude", "out_of_bounds")),
+    ("rule_time_order", jobs.rule_time_order, Q.rule_sql("created_at, closed_at", "closed_before_created")),
+    ("rule_non_blank", jobs.rule_non_blank, Q.rule_sql("complaint_type", "blank_type")),
+    ("rule_violations", jobs.rule_violations, Q.rule_violations_sql()),
+    ("duplicate_key_report", jobs.duplicate_key_report, Q.duplicate_key_report_sql()),
+    ("complaint_type_spellings", jobs.complaint_type_spellings, Q.complaint_type_spellings_sql()),
+    ("batch_assign", jobs.batch_assign, Q.batch_assign_sql()),
+    ("dedup_per_batch", jobs.dedup_per_batch, Q.dedup_per_batch_sql()),
+    ("quarantine_rows", jobs.quarantine_rows, Q.quarantine_rows_sql()),
+    ("late_rows_report", jobs.late_rows_report, Q.late_rows_report_sql()),
 ]
 
 
@@ -51,7 +76,13 @@ def _norm(v):
 
 
 def _rows(records):
-    return sorted(tuple(_norm(x) for x in r) for r in records)
+    return sorted(tuple(_norm_list(x) for x in r) for r in records)
+
+
+def _norm_list(v):
+    if isinstance(v, (list, tuple)):
+        return str([_norm(x) for x in v])
+    return _norm(v)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
