@@ -211,6 +211,18 @@ class VersionedSummaries:
         and the untouched stored rows are carried over with an anti-join.
         """
         counts = []
+        span = appended.agg(
+            F.min(F.date_trunc("month", "created_at")).alias("lo"),
+            F.max(F.date_trunc("month", "created_at")).alias("hi"),
+        ).first()
+        if span["lo"] is None:
+            requests = requests.limit(0)
+        else:
+            # Only the touched months are read; on a time-clustered table the Parquet
+            # min/max statistics skip every other row group.
+            lo = F.lit(span["lo"]).cast("timestamp")
+            hi = F.add_months(F.lit(span["hi"]).cast("timestamp"), 1).cast("timestamp")
+            requests = requests.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
         for name, fn in SUMMARIES.items():
             keys = _group_keys(name)
             touched = fn(appended).select(*keys).distinct()
