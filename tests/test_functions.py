@@ -43,7 +43,7 @@ def test_keys(spark):
         ("03/05/2024 01:30:00 PM", "2024-03-05 13:30:00"),
         ("03/05/2024 12:30:00 AM", "2024-03-05 00:30:00"),
         ("2024-03-05", "2024-03-05 00:00:00"),
-        ("  2024-03-05 10:00:00　", "2024-03-05 10:00:00"),
+        ("  2024-03-05 10:00:00\u3000", "2024-03-05 10:00:00"),
         ("2024-02-30 10:00:00", None),
         ("2024-03-05 24:00:00", None),
         ("2024-03-05 10:00:60", None),
@@ -78,8 +78,8 @@ def test_coordinates(spark):
 
 def test_trim_text(spark):
     # Unicode White_Space is stripped; U+200B and U+001F are not white space.
-    vals = ["\ttest\u0085", " x　", "​x​", "\u001fy", "   ", "", None, " a b "]
-    assert _one_col(spark, vals, trim_text) == ["test", "x", "​x​", "\u001fy", "", None, None, "a b"]
+    vals = ["\ttest\u0085", " x\u3000", "\u200bx\u200b", "\u001fy", "   ", "", None, " a b "]
+    assert _one_col(spark, vals, trim_text) == ["test", "x", "\u200bx\u200b", "\u001fy", "", None, None, "a b"]
     assert _one_col(spark, [None, "  "], lambda c: trim_text(c, null_as_empty=True)) == ["", ""]
     # Stripping is idempotent; the NULL rule for '' is applied to the raw text only.
     twice = _one_col(spark, vals, lambda c: trim_white_space(trim_white_space(c)))
@@ -98,7 +98,7 @@ def test_rules(spark):
     rows = [
         (1, "MANHATTAN", 40.7580, -73.9855, "2024-01-01 00:00:00", None, "Noise"),
         (0, "INVALID", 42.0, -73.0, "2024-01-01 00:00:00", "2023-12-31 23:59:59", ""),
-        (-4, None, None, -10.0, "2024-01-01 00:00:00", "2024-01-01 00:00:00", "​"),
+        (-4, None, None, -10.0, "2024-01-01 00:00:00", "2024-01-01 00:00:00", "\u200b"),
         (5, "", float("nan"), -73.9, "2024-01-01 00:00:00", None, "x"),
         (6, "QUEENS", 40.4, -74.3, "2024-01-01 00:00:00", None, "x"),
         (7, "QUEENS", 41.2, -73.4, "2024-01-01 00:00:00", None, "x"),
