@@ -78,7 +78,7 @@ def test_coordinates(spark):
 
 def test_trim_text(spark):
     # Unicode White_Space is stripped; U+200B and U+001F are not white space.
-    vals = ["\ttest\u0085", " x\u3000", "\u200bx\u200b", "\u001fy", "   ", "", None, " a b "]
+    vals = ["\ttest\u0085", "\u00a0x\u3000", "\u200bx\u200b", "\u001fy", "   ", "", None, " a b "]
     assert _one_col(spark, vals, trim_text) == ["test", "x", "\u200bx\u200b", "\u001fy", "", None, None, "a b"]
     assert _one_col(spark, [None, "  "], lambda c: trim_text(c, null_as_empty=True)) == ["", ""]
     # Stripping is idempotent; the NULL rule for '' is applied to the raw text only.
