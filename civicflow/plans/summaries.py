@@ -196,8 +196,13 @@ def _as_text(c: Column, dtype: str) -> Column:
 
 
 def table_statistics(table: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact NULL count, exact min and max as text, approximate distinct count
-    (HyperLogLog++, relative standard deviation `rsd`). One aggregate pass over the table."""
+    """Per column: exact NULL count, exact min and max as text, and the approximate number of
+    distinct non-NULL values (HyperLogLog++, relative standard deviation `rsd`).
+
+    Counts and extremes come from one single-row aggregate. The distinct estimates come from
+    one sketch per column over a (column, value hash) stream: one sketch per group keeps the
+    aggregation buffer small enough for generated code, where nine sketches side by side in
+    one row would not be."""
     dtypes = dict(table.dtypes)
     aggs = []
     for name in table.columns:
@@ -206,7 +211,6 @@ def table_statistics(table: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.count_if(c.isNull()).alias(f"{name}__nulls"),
             F.min(c).alias(f"{name}__min"),
             F.max(c).alias(f"{name}__max"),
-            F.approx_count_distinct(c, rsd).alias(f"{name}__nd"),
         ]
     one = table.agg(*aggs)
     rows = [
@@ -215,11 +219,26 @@ def table_statistics(table: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.col(f"{name}__nulls").alias("null_count"),
             _as_text(F.col(f"{name}__min"), dtypes[name]).alias("min_value"),
             _as_text(F.col(f"{name}__max"), dtypes[name]).alias("max_value"),
-            F.col(f"{name}__nd").cast("double").alias("distinct_estimate"),
         )
         for name in table.columns
     ]
-    return one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    extremes = one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    hashed = F.array(*[
+        F.struct(F.lit(name).alias("column_name"),
+                 F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias("h"))
+        for name in table.columns
+    ])
+    distinct = (
+        table.select(F.explode(hashed).alias("s"))
+        .select("s.*")
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("h", rsd).cast("double").alias("distinct_estimate"))
+    )
+    # Both sides hold one row per column of the table.
+    return extremes.join(F.broadcast(distinct), "column_name", "left").select(
+        "column_name", "null_count", "min_value", "max_value",
+        F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"),
+    )
 
 
 # Reference SQL (DuckDB dialect) over a `service_requests` view, stating each summary
