@@ -41,11 +41,6 @@ def valid_requests_by_day_borough(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two single-row results side by side (an equi-join on a constant)."""
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 def label_counters(labelled: DataFrame) -> DataFrame:
     """rows_in, parse_errors, extracted, duplicates, invalid, rejected, would_load."""
     d = F.col("disposition")
@@ -74,9 +69,40 @@ def already_stored(labelled: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def run_counters(labelled: DataFrame, requests: DataFrame) -> DataFrame:
-    present = already_stored(labelled, requests).agg(F.count(F.lit(1)).alias("already_present"))
-    both = _one_row_join(label_counters(labelled), present)
-    return both.withColumn("new_rows", F.col("would_load") - F.col("already_present"))
+    """Load counters, plus how many clean rows are already stored, in one pass over the
+    labelled rows.
+
+    Every row meets the stored keys through an equi-join on (is clean, key). A rejected row
+    carries its row id instead of a key, so it can never match and rejected rows spread
+    over all partitions instead of piling onto one NULL key."""
+    clean = F.col("disposition") == C.CLEAN
+    probe = labelled.select(
+        "disposition",
+        clean.alias("_c"),
+        F.when(clean, F.col("unique_key")).otherwise(F.col(ROW_ID)).alias("_k"),
+    )
+    stored = requests.select(F.lit(True).alias("_c"), F.col("unique_key").alias("_k"), F.lit(True).alias("_s"))
+    joined = probe.join(stored, ["_c", "_k"], "left")
+    d = F.col("disposition")
+    agg = joined.agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(d.isin(*C.PARSE_LABELS)).alias("parse_errors"),
+        F.count_if(d == C.DUPLICATE).alias("duplicates"),
+        F.count_if(d.isin(*C.RULE_LABELS) | (d == C.BLANK_TYPE)).alias("invalid"),
+        F.count_if(F.col("_s").isNotNull()).alias("already_present"),
+    )
+    would_load = F.col("rows_in") - F.col("parse_errors") - F.col("duplicates") - F.col("invalid")
+    return agg.select(
+        "rows_in",
+        "parse_errors",
+        (F.col("rows_in") - F.col("parse_errors")).alias("extracted"),
+        "duplicates",
+        "invalid",
+        (F.col("duplicates") + F.col("invalid")).alias("rejected"),
+        would_load.alias("would_load"),
+        "already_present",
+        (would_load - F.col("already_present")).alias("new_rows"),
+    )
 
 
 def dry_run_counters(labelled: DataFrame, batch_size: int = C.DEFAULT_BATCH_SIZE) -> DataFrame:
