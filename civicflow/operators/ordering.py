@@ -14,7 +14,11 @@ ROW_ID = "_row_id"
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Tag each physical row with an id unique within this scan."""
+    """Tag each physical row with an id unique within this scan.
+
+    Apply it directly on a file scan, before any shuffle: there the partitions and the row
+    order inside them are fixed by the files, so a recomputed task assigns the same ids.
+    (`civicflow.sources.csv_files.csv_scan` assigns them at the scan for CSV files.)"""
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 

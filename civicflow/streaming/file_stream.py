@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicflow import contract as C
 from civicflow.operators.labelling import label_parsed
-from civicflow.operators.ordering import ROW_ID, first_in_group, with_row_id
+from civicflow.operators.ordering import ROW_ID, first_in_group
 from civicflow.operators.parsing import parse_records
 from civicflow.plans import quality as Q
 from civicflow.plans import tables as T
@@ -52,9 +52,9 @@ class FileStreamLoad:
     def process_files(self, spark: SparkSession, paths: list[str], base: str, batch_id: int) -> int:
         """Load one micro-batch of files; returns the number of rows inserted."""
         configure(spark)
-        records = as_feed(csv_scan(spark, sorted(paths), recursive=False, base=base))
+        records = as_feed(csv_scan(spark, sorted(paths), recursive=False, base=base, with_row_id=True))
         records = records.withColumn("raw_unique_key", F.col("unique_key"))
-        parsed = parse_records(with_row_id(records), formats=self.formats,
+        parsed = parse_records(records, formats=self.formats,
                                keep=("src_file", "src_row", "raw_unique_key"))
         labelled = persist_labels(label_parsed(parsed, group_cols=("src_file",)))
         rejected = labelled.where(F.col("disposition") != C.CLEAN).select(
