@@ -92,7 +92,10 @@ def global_ordinal(
     row counts (one small row per partition) give each partition its starting offset, and a
     row's ordinal is that offset plus its index inside the partition.
     """
-    sorted_df = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # An explicit count: adaptive execution never merges these partitions, so both readers
+    # of the shuffle (sizes and rows) see the same partition ids.
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_df = df.repartitionByRange(width, *order_cols).sortWithinPartitions(*order_cols)
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
