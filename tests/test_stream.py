@@ -75,3 +75,23 @@ def test_restart_matches_one_run(spark):
     summary = FileStreamLoad(wh).summaries(spark).read("complaints_by_day_borough")
     expected = S.complaints_by_day_borough(T.read_requests(spark, wh.requests_path))
     assert sorted(summary.collect()) == sorted(expected.collect())
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    # A batch re-run after a crash (before its progress was recorded) must be harmless.
+    wh = _new_warehouse(spark)
+    incoming = f"{wh.root}/incoming"
+    _deliver(incoming, "2024/12/01/sr_1.csv", DAY1, 1)
+    load = FileStreamLoad(wh)
+    load.initialise_summaries(spark)
+    paths = [f"file:{incoming}/2024/12/01/sr_1.csv"]
+    first = load.process_files(spark, paths, wh.root, batch_id=0)
+    rows = T.read_requests(spark, wh.requests_path).count()
+    rejected = stream_quarantine(spark, wh).count()
+    again = load.process_files(spark, paths, wh.root, batch_id=0)
+    assert first == 1 and again == 0
+    assert T.read_requests(spark, wh.requests_path).count() == rows
+    assert stream_quarantine(spark, wh).count() == rejected == 2
+    table = T.read_requests(spark, wh.requests_path)
+    for name, fn in T.SUMMARIES.items():
+        assert sorted(load.summaries(spark).read(name).collect()) == sorted(fn(table).collect())
