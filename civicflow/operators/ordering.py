@@ -111,6 +111,3 @@ def global_ordinal(
         (F.col("_offset") + F.col("_mid") - F.col("_m0")).alias(name),
     )
 
-
-def position_struct(cols: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
-from civicflow.functions import normalize_category, parse_key, trim_white_space
+from civicflow.functions import parse_key, trim_white_space
 from civicflow.operators.ordering import ROW_ID
 from civicflow.operators.rules import in_bounding_box
 
@@ -265,10 +265,6 @@ def quarantine_sample(
     )
 
 
-def normalize_borough_column(feed: DataFrame) -> DataFrame:
-    return feed.select("src_file", "src_row", normalize_category("borough").alias("borough"))
-
-
 # Reference SQL (DuckDB dialect) over `request_feed` and `service_requests` views, built on
 # the labelled-feed statement; tests compare each with its Spark job.
 
