@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicflow.session import checkpoint_dir
+
 ROW_ID = "_row_id"
 
 
@@ -87,6 +89,7 @@ def global_ordinal(
     name: str = "ordinal",
 ) -> DataFrame:
     """Number rows 0..n-1 in `order_cols` order (unique columns), with no single-task step.
+    Needs the session's checkpoint folder (`spark.checkpoint.dir`).
 
     A range-partitioned sort puts every row of partition p before those of p+1. Per-partition
     row counts (one small row per partition) give each partition its starting offset, and a
@@ -99,6 +102,11 @@ def global_ordinal(
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
+    # The sizes and the rows must come from the same partitioning. Range bounds are sampled
+    # from the input, whose row order may differ between two evaluations when it comes out
+    # of a shuffle, so the tagged rows are materialised once in the shared checkpoint folder.
+    checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
