@@ -55,9 +55,9 @@ TIMESTAMP_FORMATS = (
     "yyyy-M-d",
 )
 
-# The three layouts of strict parity with the original loader (no date-only and no
-# true 12-hour reading).
-PARITY_TIMESTAMP_FORMATS = (
+# A stricter reading with three layouts: no date-only text, and a 24-hour field followed by
+# AM or PM instead of a true 12-hour clock.
+STRICT_TIMESTAMP_FORMATS = (
     "yyyy-M-d H:m:s",
     "M/d/yyyy H:m:s a",
     "yyyy-M-d'T'H:m:s",

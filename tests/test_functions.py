@@ -60,9 +60,9 @@ def test_timestamps(spark, text, expected):
     assert out == [expected]
 
 
-def test_parity_formats_reject_twelve_hour_and_date_only(spark):
+def test_strict_formats_reject_twelve_hour_and_date_only(spark):
     values = ["03/05/2024 01:30:00 PM", "03/05/2024 12:30:00 AM", "2024-03-05", "03/05/2024 13:30:00 PM"]
-    out = _one_col(spark, values, lambda c: parse_timestamp(c, C.PARITY_TIMESTAMP_FORMATS).isNotNull())
+    out = _one_col(spark, values, lambda c: parse_timestamp(c, C.STRICT_TIMESTAMP_FORMATS).isNotNull())
     assert out == [False, False, False, True]
 
 
