@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from civicflow.llm.byte_text import RollingHash, mix64, text_blocks, word_bounds
 from civicflow.llm.components import connected_components
 from civicflow.llm.lineage import saved
+from civicflow.llm.rowwise import free_name, keyed_texts, texts_of
 from civicflow.llm.signature_tree import similar_components
 
 #: Words are runs of bytes other than the space and the control characters from tab to return.
@@ -104,9 +105,9 @@ def _sketch(words: int, bands: int):
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets in shingle_sets(batch.column("text"), words):
+            for first, sets in shingle_sets(batch.column("text"), words):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_digests(sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    [batch.column("node").slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
                     ["node", "shingles"],
                 )
 
@@ -150,7 +151,7 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
     without n-grams). Rows that repeat an id or a text are rows like any other. Other columns of
     ``df`` are neither read nor returned, so their names do not matter.
     """
-    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    texts = keyed_texts(df, id_col, text_col)
     id_type = texts.schema["id"].dataType
     schema = T.StructType(
         [
@@ -180,15 +181,8 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
 
     # The sets of nodes in such buckets, each from one of its texts.
     fullest = saved(members.groupBy("node").agg(F.max(F.struct("size", "key", "load", "n")).alias("b")).select("node", "b.*"))
-    sources = nodes.join(fullest.select("node"), "node", "left_semi").select(
-        F.col("source.id").alias("source_id"), F.col("source.text_key").alias("source_key")
-    )
-    chosen = texts.join(
-        sources, F.col("id").eqNullSafe(F.col("source_id")) & (F.col("text_key") == F.col("source_key")), "left_semi"
-    )
-    sets = saved(
-        chosen.select("text").mapInArrow(_full_sets(words), "node binary, shingles binary").dropDuplicates(["node"])
-    )
+    sources = nodes.join(fullest.select("node"), "node", "left_semi").select("node", "source.*")
+    sets = saved(texts_of(texts, sources, ["node"]).mapInArrow(_full_sets(words), "node binary, shingles binary"))
 
     # First every node meets the others of its fullest bucket, in pieces if that is large.
     compare = _compare(percent)
@@ -260,3 +254,29 @@ def similar_documents(spark, tables_dir: str) -> DataFrame:
     return ngram_components(read_table(spark, tables_dir, "documents"), "doc_id", "text", words=3, percent=90).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id"
     )
+
+
+def drop_similar(df: DataFrame, id_col: str, text_col: str, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each component: that with the least id, nulls last, then any of its texts.
+
+    Rows without n-grams belong to no component and all stay. Of rows that repeat both id and text,
+    one stays. All columns stay as they are.
+    """
+    found = ngram_components(df, id_col, text_col, words, percent)
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key", "copies")
+    kept = (
+        found.where("component is not null")
+        .groupBy("component", "id", "text_key")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("component")
+        .agg(F.min(first).alias("first"))
+        .select("first.*")
+    )
+    loose = found.where("component is null").select(F.lit(False).alias("unnamed"), "id", "text_key", F.lit(1).alias("copies")).distinct()
+    names = {c: free_name(df, f"kept_{c}") for c in ("id", "text_key", "copies")}
+    kept = saved(kept.unionByName(loose)).select(*[F.col(c).alias(n) for c, n in names.items()])
+    same = F.col(id_col).eqNullSafe(F.col(names["id"])) & (F.xxhash64(text_col) == F.col(names["text_key"]))
+    rows = df.join(kept, same)
+    single = rows.where(F.col(names["copies"]) == 1)
+    several = rows.where(F.col(names["copies"]) > 1).dropDuplicates([names["id"], names["text_key"]])
+    return single.unionByName(several).select(*df.columns)

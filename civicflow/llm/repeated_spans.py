@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from civicflow.llm.byte_text import RollingHash, text_blocks
 from civicflow.llm.lineage import saved
-from civicflow.llm.rowwise import with_results
+from civicflow.llm.rowwise import keyed_texts, texts_of, with_results
 from civicflow.llm.suffix_sort import blind_trie_sort, shallow_groups
 from civicflow.sources.tables import read_table
 
@@ -249,7 +249,7 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 400)
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
-    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    texts = keyed_texts(df, id_col, text_col)
     fields = [
         T.StructField("n_bytes", T.LongType()),
         T.StructField("whole_sha256", T.StringType()),
@@ -261,18 +261,8 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 400)
     repeated = anchors.groupBy("key").count().where("count > 1").select("key")
     runs = anchors.join(repeated, "key", "left_semi").groupBy("row").agg(F.array_sort(F.collect_list("run")).alias("runs"))
 
-    # Rows that share id and text each get that text: one copy of it is enough for all of them.
-    wanted = rows.select("row", F.col("id").alias("its_id"), F.col("text_key").alias("its_key")).join(runs, "row")
-    one_each = texts.join(
-        wanted.groupBy("its_id", "its_key").agg(F.collect_list(F.struct("row", "runs")).alias("asks")),
-        F.col("id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_key")),
-    )
-    found = saved(
-        one_each.select("id", "text_key", "text", "asks")
-        .dropDuplicates(["id", "text_key"])
-        .select("text", F.explode("asks").alias("ask"))
-        .select("text", "ask.row", "ask.runs")
-    )
+    wanted = rows.select("row", "id", "text_key").join(runs, "row")
+    found = saved(texts_of(texts, wanted, ["row", "runs"]))
     spans = (
         found.mapInArrow(_contexts(length), "key long, left int, context binary, rows array<long>, starts array<long>")
         .repartition("key")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -45,3 +46,21 @@ def with_results(
 
     plain = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
     return plain.mapInArrow(run, schema).toDF(*[df.columns[i] for i in kept], *names), names
+
+
+def keyed_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text`` and ``text_key``, a hash of the text. Id and key name a text in a later pass."""
+    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+
+
+def texts_of(texts: DataFrame, wanted: DataFrame, carried: list[str]) -> DataFrame:
+    """The text of every row of ``wanted``, found by ``id`` and ``text_key``, and its ``carried`` columns.
+
+    Rows of ``wanted`` that share id and key each get the text, however often ``texts`` repeats it.
+    """
+    asks = wanted.groupBy(F.col("id").alias("its_id"), F.col("text_key").alias("its_key")).agg(
+        F.collect_list(F.struct(*carried)).alias("asks")
+    )
+    same = F.col("id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_key"))
+    found = texts.join(asks, same).select("id", "text_key", "text", "asks").dropDuplicates(["id", "text_key"])
+    return found.select("text", F.explode("asks").alias("ask")).select("text", "ask.*")
