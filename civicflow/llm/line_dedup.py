@@ -163,10 +163,11 @@ def remove_repeated_lines(df: DataFrame, id_col: str, text_col: str) -> DataFram
     """
     texts = keyed_texts(df, id_col, text_col)
     fields = [T.StructField("n_lines", T.LongType()), T.StructField("hashes", T.ArrayType(T.LongType()))]
-    rows = saved(with_results(texts, "text", fields, _hashes, keep_text=False)[0].dropDuplicates(["id", "text_key"]))
-    chunks = rows.select("id", "text_key", F.posexplode("hashes").alias("chunk", "hash"))
-    repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    wanted = chunks.join(repeated, "hash", "left_semi").groupBy("id", "text_key").agg(F.collect_list("chunk").alias("chunks"))
+    rows = saved(with_results(texts, "text", fields, _hashes, keep_text=False)[0].dropDuplicates(["id_key", "text_key"]))
+    chunks = rows.select("id", "id_key", "text_key", F.posexplode("hashes").alias("chunk", "hash"))
+    # Saved, so that the join below may split a chunk that many documents have.
+    repeated = saved(chunks.groupBy("hash").count().where("count > 1").select("hash"))
+    wanted = chunks.join(repeated, "hash", "left_semi").groupBy("id", "id_key", "text_key").agg(F.collect_list("chunk").alias("chunks"))
 
     id_field = T.StructField("id", texts.schema["id"].dataType)
     place = [id_field, *(T.StructField(c, T.LongType()) for c in _PLACE[1:])]
@@ -177,19 +178,15 @@ def remove_repeated_lines(df: DataFrame, id_col: str, text_col: str) -> DataFram
         .repartition("hash")
         .sortWithinPartitions("hash")
         .mapInArrow(_later_copies(T.StructType(place)), T.StructType(place))
-        .groupBy("id", "text_key")
+        .groupBy(F.xxhash64("id").alias("id_key"), "text_key")
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
     )
-    changes = rows.join(
-        cuts.withColumnsRenamed({"id": "its_id", "text_key": "its_key"}),
-        F.col("id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_key")),
-        "left",
-    ).select(F.col("id").alias("its_id"), F.col("text_key").alias("its_key"), "n_lines", "cuts")
+    changes = rows.join(cuts, ["id_key", "text_key"], "left").select("id_key", "text_key", "n_lines", "cuts")
     cleaned = T.StructType(
         [id_field, T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType())]
     )
     return (
-        texts.join(changes, F.col("id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_key")))
+        texts.join(changes, ["id_key", "text_key"])
         .select("id", "text", "n_lines", "cuts")
         .mapInArrow(_without, cleaned)
     )

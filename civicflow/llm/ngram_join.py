@@ -27,7 +27,7 @@ from civicflow.llm.signature_tree import similar_components
 WORD_BYTES = np.ones(256, np.bool_)
 WORD_BYTES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 
-BAND_ROWS = 4
+BAND_ROWS = 3
 #: Buckets with more n-grams than this are compared in pieces, so that no task holds a whole group.
 PIECE_SHINGLES = 1 << 19
 
@@ -91,12 +91,13 @@ def _sketch(words: int, bands: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("id"),
+                        rows.column("id_key"),
                         rows.column("text_key"),
                         pa.array(_digests(sets), pa.binary()),
                         pa.array([len(s) for s in sets], pa.int64()),
                         _band_keys(sets, bands),
                     ],
-                    ["id", "text_key", "node", "n_shingles", "keys"],
+                    ["id", "id_key", "text_key", "node", "n_shingles", "keys"],
                 )
 
     return run
@@ -145,8 +146,8 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
     one n-gram. Two texts link when ``100 * common >= percent * union`` of their sets. Null, empty
     and blank texts have no n-grams and link with nothing.
 
-    Returns one row per input row: ``id``, ``text_key`` (a hash of the text), ``n_shingles``, ``node``
-    (names the set; null without n-grams), ``component`` (least node reachable; null without
+    Returns one row per input row: ``id``, hashes of id and text (``id_key``, ``text_key``),
+    ``n_shingles``, ``node`` (names the set; null without n-grams), ``component`` (least node reachable; null without
     n-grams) and ``component_id`` (least id in the component, nulls left out; the row's own id
     without n-grams). Rows that repeat an id or a text are rows like any other. Other columns of
     ``df`` are neither read nor returned, so their names do not matter.
@@ -156,6 +157,7 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
     schema = T.StructType(
         [
             T.StructField("id", id_type),
+            T.StructField("id_key", T.LongType()),
             T.StructField("text_key", T.LongType()),
             T.StructField("node", T.BinaryType()),
             T.StructField("n_shingles", T.LongType()),
@@ -168,19 +170,21 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
         .groupBy("node")
         .agg(
             F.min("id").alias("first_id"),
-            F.min(F.struct("id", "text_key")).alias("source"),
+            F.min(F.struct("id_key", "text_key")).alias("source"),
             F.first("n_shingles").alias("n"),
             F.first("keys").alias("keys"),
         )
     )
 
     # Buckets that hold at least two nodes.
-    keyed = nodes.select("node", "n", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size"), F.sum("n").alias("load")).where("size > 1")
-    members = saved(keyed.join(shared, "key"))
+    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    shared = saved(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    members = saved(keyed.join(shared, "key").join(nodes.select("node", "n"), "node"))
 
     # The sets of nodes in such buckets, each from one of its texts.
-    fullest = saved(members.groupBy("node").agg(F.max(F.struct("size", "key", "load", "n")).alias("b")).select("node", "b.*"))
+    loads = members.groupBy("key").agg(F.sum("n").alias("load"))
+    fullest = members.groupBy("node").agg(F.max(F.struct("size", "key", "n")).alias("b")).select("node", "b.key", "b.n")
+    fullest = saved(fullest.join(loads, "key"))
     sources = nodes.join(fullest.select("node"), "node", "left_semi").select("node", "source.*")
     sets = saved(texts_of(texts, sources, ["node"]).mapInArrow(_full_sets(words), "node binary, shingles binary"))
 
@@ -237,8 +241,9 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
     named = nodes.select("node", "first_id").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = saved(named.select("node", "component").join(least, "component"))
-    return rows.select("id", "text_key", "node", "n_shingles").join(classes, "node", "left").select(
+    return rows.drop("keys").join(classes, "node", "left").select(
         "id",
+        "id_key",
         "text_key",
         "n_shingles",
         "node",
@@ -263,20 +268,19 @@ def drop_similar(df: DataFrame, id_col: str, text_col: str, words: int = 5, perc
     one stays. All columns stay as they are.
     """
     found = ngram_components(df, id_col, text_col, words, percent)
-    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key", "copies")
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "id_key", "text_key", "copies")
     kept = (
         found.where("component is not null")
-        .groupBy("component", "id", "text_key")
+        .groupBy("component", "id", "id_key", "text_key")
         .agg(F.count("*").alias("copies"))
         .groupBy("component")
         .agg(F.min(first).alias("first"))
-        .select("first.*")
+        .select("first.id_key", "first.text_key", "first.copies")
     )
-    loose = found.where("component is null").select(F.lit(False).alias("unnamed"), "id", "text_key", F.lit(1).alias("copies")).distinct()
-    names = {c: free_name(df, f"kept_{c}") for c in ("id", "text_key", "copies")}
+    loose = found.where("component is null").groupBy("id_key", "text_key").agg(F.count("*").alias("copies"))
+    names = {c: free_name(df, f"kept_{c}") for c in ("id_key", "text_key", "copies")}
     kept = saved(kept.unionByName(loose)).select(*[F.col(c).alias(n) for c, n in names.items()])
-    same = F.col(id_col).eqNullSafe(F.col(names["id"])) & (F.xxhash64(text_col) == F.col(names["text_key"]))
-    rows = df.join(kept, same)
+    rows = df.join(kept, (F.xxhash64(id_col) == F.col(names["id_key"])) & (F.xxhash64(text_col) == F.col(names["text_key"])))
     single = rows.where(F.col(names["copies"]) == 1)
-    several = rows.where(F.col(names["copies"]) > 1).dropDuplicates([names["id"], names["text_key"]])
+    several = rows.where(F.col(names["copies"]) > 1).dropDuplicates([names["id_key"], names["text_key"]])
     return single.unionByName(several).select(*df.columns)

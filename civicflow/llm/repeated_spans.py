@@ -26,7 +26,7 @@ from civicflow.sources.tables import read_table
 
 ANCHOR = 64
 #: Contexts sorted at a time within a task, unless one anchor has more.
-CONTEXTS_AT_ONCE = 100_000
+CONTEXTS_AT_ONCE = 50_000
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, rolling: RollingHash):
@@ -258,10 +258,11 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 400)
     rows, _ = with_results(texts, "text", fields, _anchor_keys(length), keep_text=False)
     rows = saved(rows.withColumn("row", F.monotonically_increasing_id()))
     anchors = rows.select("row", F.posexplode("keys").alias("run", "key"))
-    repeated = anchors.groupBy("key").count().where("count > 1").select("key")
+    # Saved, so that the join below may split a key that many rows have.
+    repeated = saved(anchors.groupBy("key").count().where("count > 1").select("key"))
     runs = anchors.join(repeated, "key", "left_semi").groupBy("row").agg(F.array_sort(F.collect_list("run")).alias("runs"))
 
-    wanted = rows.select("row", "id", "text_key").join(runs, "row")
+    wanted = rows.select("row", "id_key", "text_key").join(runs, "row")
     found = saved(texts_of(texts, wanted, ["row", "runs"]))
     spans = (
         found.mapInArrow(_contexts(length), "key long, left int, context binary, rows array<long>, starts array<long>")

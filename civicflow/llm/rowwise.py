@@ -49,18 +49,18 @@ def with_results(
 
 
 def keyed_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text`` and ``text_key``, a hash of the text. Id and key name a text in a later pass."""
-    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    """``id``, ``text``, and a hash of each: ``id_key`` and ``text_key`` name a text in a later pass."""
+    id_key, text_key = F.xxhash64(id_col).alias("id_key"), F.xxhash64(text_col).alias("text_key")
+    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), id_key, text_key)
 
 
 def texts_of(texts: DataFrame, wanted: DataFrame, carried: list[str]) -> DataFrame:
-    """The text of every row of ``wanted``, found by ``id`` and ``text_key``, and its ``carried`` columns.
+    """The text of every row of ``wanted``, found by its two keys, and its ``carried`` columns.
 
-    Rows of ``wanted`` that share id and key each get the text, however often ``texts`` repeats it.
+    Rows of ``wanted`` that share both keys each get the text, however often ``texts`` repeats it.
+    Both steps use one partitioning, so texts are shuffled once.
     """
-    asks = wanted.groupBy(F.col("id").alias("its_id"), F.col("text_key").alias("its_key")).agg(
-        F.collect_list(F.struct(*carried)).alias("asks")
-    )
-    same = F.col("id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_key"))
-    found = texts.join(asks, same).select("id", "text_key", "text", "asks").dropDuplicates(["id", "text_key"])
+    keys = ["id_key", "text_key"]
+    asks = wanted.groupBy(*keys).agg(F.collect_list(F.struct(*carried)).alias("asks"))
+    found = texts.select("text", *keys).join(asks, keys).dropDuplicates(keys)
     return found.select("text", F.explode("asks").alias("ask")).select("text", "ask.*")
