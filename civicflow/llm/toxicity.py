@@ -27,6 +27,8 @@ MIN_SHARE = 0.01
 #: Natural logarithm of how much more often a term stands in toxic texts.
 MIN_LOG_RATIO = 4.0
 STEM_SIZES = (4, 5, 6)
+#: Labelled texts that the lexicon is learned from, at most; their ids are broadcast.
+MAX_TRAINING = 30_000
 WINDOW = 8
 QUOTED = 0.2
 _WORD = re.compile(r"[^\W\d_]+")
@@ -79,25 +81,28 @@ def _log_ratio(toxic: str, clean: str, n_toxic: int, n_clean: int):
     return F.log((F.col(toxic) + 0.5) / (n_toxic + 1)) - F.log((F.col(clean) + 0.5) / (n_clean + 1))
 
 
-def fit_toxicity(df: DataFrame, id_col: str, text_col: str, training: DataFrame) -> ToxicityModel:
+def fit_toxicity(
+    df: DataFrame, id_col: str, text_col: str, training: DataFrame, max_training: int = MAX_TRAINING
+) -> ToxicityModel:
     """Learn a lexicon from the texts whose ``id`` has a ``label`` in ``training``.
 
+    Of more than ``max_training`` labels, those whose ids have the least hashes count.
     Copies and near copies count as one text, by the least hashes of their longer words: otherwise the
     rare words of a text that was copied often would pass for terms. Only terms that pass ``MIN_SHARE`` reach the driver. Without toxic texts the lexicon is empty.
     """
-    texts = df.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).join(training, "id")
+    sample = F.broadcast(training.orderBy(F.xxhash64("id"), "id").limit(max_training))
+    texts = df.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).join(sample, "id")
     words = texts.select("label", F.array_distinct(F.split("text", r"[^\p{L}]+")).alias("words"))
     longer = F.filter("words", lambda w: F.length(w) > 5)
     names = [F.array_min(F.transform(longer, _hash_with(n))) for n in range(3)]
     whole = F.when(F.size(longer) < 3, F.xxhash64("words"))
-    words = words.select("label", "words", F.xxhash64(whole, *names).alias("name")).dropDuplicates(["name", "label"])
+    words = saved(words.select("label", "words", F.xxhash64(whole, *names).alias("name")).dropDuplicates(["name", "label"]))
     table = saved(
         words.select("label", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
-    # Every text but an empty one has at least one word, and the empty word stands for it.
-    sizes = {r["label"]: r["n"] for r in texts.groupBy("label").agg(F.approx_count_distinct("text", 0.01).alias("n")).collect()}
+    sizes = {r["label"]: r["count"] for r in words.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     enough = max(3.0, MIN_SHARE * n_toxic)
     ratio = _log_ratio("toxic", "clean", n_toxic, n_clean)
