@@ -50,6 +50,10 @@ class Warehouse:
     def views_root(self) -> str:
         return f"{self.root}/summaries"
 
+    @property
+    def statistics_path(self) -> str:
+        return f"{self.root}/statistics"
+
     @property
     def quarantine_root(self) -> str:
         return f"{self.root}/bad_rows"
@@ -98,6 +102,8 @@ def write_quarantine(labelled_raw: DataFrame, wh: Warehouse, run_id: str, run_da
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(f"{wh.quarantine_root}/run_date={run_date.isoformat()}/run_id={run_id}")
     )
 
@@ -111,12 +117,37 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"unknown run mode {mode!r}; expected one of {C.RUN_MODES}")
 
 
+def create_tables(spark: SparkSession, wh: Warehouse) -> None:
+    """Create the request table and the ledger, empty, where they don't exist."""
+    spark.createDataFrame([], C.STORED_SCHEMA).write.mode("ignore").parquet(wh.requests_path)
+    spark.createDataFrame([], C.LEDGER_SCHEMA).write.mode("ignore").parquet(wh.ledger_path)
+
+
+def init_tables(spark: SparkSession, wh: Warehouse) -> None:
+    """Create all tables of a warehouse where they don't exist: requests, ledger and both summaries.
+
+    Existing tables keep their rows, so it may be called before every run. A missing summary
+    is computed from the request table.
+    """
+    create_tables(spark, wh)
+    views = T.VersionedSummaries(spark, wh.views_root)
+    for name, summary in T.SUMMARIES.items():
+        if views.current_path(name) is None:
+            views.publish(name, summary(T.read_requests(spark, wh.requests_path)))
+
+
+def store_statistics(spark: SparkSession, wh: Warehouse) -> None:
+    """Store column statistics of the request table beside it."""
+    T.write_statistics(S.table_statistics(T.read_requests(spark, wh.requests_path)), wh.statistics_path)
+
+
 class _Run:
     """Ledger bookkeeping of one run: a running row now, completed or failed at the end."""
 
     def __init__(self, spark: SparkSession, wh: Warehouse, mode: str, clock: Callable[[], dt.datetime],
                  run_id: str | None):
         _check_mode(mode)
+        create_tables(spark, wh)
         self.ledger = Ledger(spark, wh.ledger_path)
         self.mode = mode
         self.clock = clock
@@ -301,15 +332,18 @@ def replay_incremental(
     keys. The watermark after a run is the greatest pair in the table.
     """
     spark = configure(feed.sparkSession)
+    create_tables(spark, wh)
     ledger = Ledger(spark, wh.ledger_path)
     w = ledger.watermark()
     table_max = table_watermark(spark, wh.requests_path)
     parsed = parse_records(with_row_id(feed), formats=formats)
     labelled = label_parsed(parsed, group_cols=("src_file",))
     stage = f"{checkpoint_dir(spark)}/replay-{uuid.uuid4().hex}"
-    Q.clean_rows(labelled).drop("disposition", "parse_error").write.partitionBy("src_file").parquet(stage)
+    clean = Q.clean_rows(labelled).drop("disposition", "parse_error")
+    clean.write.partitionBy("src_file").parquet(stage)
     files = [r["src_file"] for r in feed.select("src_file").distinct().orderBy("src_file").collect()]
-    staged = spark.read.parquet(stage)
+    # A feed without clean rows leaves no file to take a schema from.
+    staged = spark.read.schema(clean.schema).parquet(stage)
     out = []
     for f in files:
         run_id = str(uuid.uuid4())
@@ -352,6 +386,7 @@ def full_load_with_report(feed: DataFrame, wh: Warehouse, input_path: str,
     full_load(feed, wh, clock=clock, timings=info)
     t0 = time.perf_counter()
     T.refresh_views(T.read_requests(spark, wh.requests_path), wh.views_root)
+    store_statistics(spark, wh)
     refresh_ms = int((time.perf_counter() - t0) * 1000)
     c = info["counters"]
     report = {

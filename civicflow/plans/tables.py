@@ -137,18 +137,13 @@ def write_statistics(stats: DataFrame, path: str) -> None:
 
 
 def refresh_views(requests: DataFrame, views_root: str) -> DataFrame:
-    """Recompute both summaries from the whole table and overwrite what was stored."""
-    spark = requests.sparkSession
-    counts = []
-    for name, fn in SUMMARIES.items():
-        path = f"{views_root}/{name}"
-        fn(requests).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+    """Recompute both summaries from the whole table and make them the current versions."""
+    return VersionedSummaries(requests.sparkSession, views_root).refresh(requests)
 
 
 def read_view(spark: SparkSession, views_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{views_root}/{name}")
+    """The current version of a stored summary."""
+    return VersionedSummaries(spark, views_root).read(name)
 
 
 class VersionedSummaries:

@@ -27,7 +27,7 @@ from civicflow.operators.ordering import ROW_ID, first_in_group
 from civicflow.operators.parsing import parse_records
 from civicflow.plans import quality as Q
 from civicflow.plans import tables as T
-from civicflow.plans.loads import Warehouse, persist_labels
+from civicflow.plans.loads import Warehouse, init_tables, persist_labels
 from civicflow.session import configure
 from civicflow.sources.csv_files import _base_path, as_feed, csv_scan
 
@@ -44,10 +44,8 @@ class FileStreamLoad:
         return T.VersionedSummaries(spark, self.wh.views_root)
 
     def initialise_summaries(self, spark: SparkSession) -> None:
-        """Publish both summaries from the table once, if they were never published."""
-        s = self.summaries(spark)
-        if any(s.current_path(n) is None for n in T.SUMMARIES):
-            s.refresh(T.read_requests(spark, self.wh.requests_path))
+        """Create the warehouse's tables and publish both summaries, where they don't exist."""
+        init_tables(spark, self.wh)
 
     def process_files(self, spark: SparkSession, paths: list[str], base: str, batch_id: int) -> int:
         """Load one micro-batch of files; returns the number of rows inserted."""
