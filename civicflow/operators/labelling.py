@@ -52,6 +52,9 @@ def label_feed(
     """
     if ROW_ID not in feed.columns:
         feed = with_row_id(feed)
+    # De-duplication joins on the row id. Partitioning by it before parsing serves that join and
+    # spreads the parsing of a file that arrives as one split.
+    feed = feed.repartition(ROW_ID)
     keep = ("src_file", "src_row")
     if keep_raw:
         feed = feed.select(*feed.columns, *[F.col(c).alias(f"raw_{c}") for c in C.RAW_COLUMNS])

@@ -24,23 +24,6 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores (a
-    single large file or row group) round-robin before CPU-heavy parsing. Inputs that
-    already fill the cluster are returned unchanged, so large inputs pay no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Hashing the row id (or the whole row) is deterministic without the sort that a
-    # round-robin repartition needs to be repeatable after a lost task; partitioning by the
-    # row id is also what de-duplication joins on, so that join needs no second shuffle.
-    # The count is explicit so adaptive execution does not merge the spread back into one
-    # task, and equal to the shuffle width so the join keeps this partitioning.
-    keys = [ROW_ID] if ROW_ID in df.columns else df.columns
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(cores, width), *keys)
-
-
 def first_in_group(
     df: DataFrame,
     group_cols: list[str],

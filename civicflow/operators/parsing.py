@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
-from civicflow.operators.ordering import spread
 from civicflow.functions import (
     normalize_category,
     parse_coordinate,
@@ -56,7 +55,6 @@ def parse_records(
     Each text field is trimmed once in its own projection and every parser reads the
     trimmed value, so no trim or timestamp parse is evaluated twice per row.
     """
-    feed = spread(feed)
     passthrough = [F.col(c) for c in feed.columns if c in keep or c.startswith("_")]
     trimmed = feed.select(
         *passthrough,

@@ -1,9 +1,9 @@
 """Load runs: full, dry, batched, incremental (with optional lookback), per-file replay,
 and the per-run JSON report.
 
-A run labels the feed once and cuts the lineage with a reliable checkpoint in the cluster's
-checkpoint folder, so the counters, the quarantine and the insert all see the same labels
-and a lost executor recomputes nothing upstream. Data is written before the ledger's
+A run labels the feed once and stages it as Parquet in the cluster's checkpoint folder until
+the run ends, so the counters, the quarantine and the insert all see the same labels and a
+lost executor recomputes nothing upstream. Data is written before the ledger's
 `completed` row, and every insert is an anti-join on the stored keys, so a rerun after a
 crash completes the load without inserting a key twice.
 """
@@ -28,6 +28,7 @@ from civicflow.plans import quality as Q
 from civicflow.plans import summaries as S
 from civicflow.plans import tables as T
 from civicflow.plans.ledger import Ledger
+from civicflow.plans.staging import staged, write_document
 from civicflow.session import checkpoint_dir, configure
 
 
@@ -108,6 +109,12 @@ def write_quarantine(labelled_raw: DataFrame, wh: Warehouse, run_id: str, run_da
     )
 
 
+def _raw_text_of_rejected(labelled_raw: DataFrame) -> DataFrame:
+    """Only the quarantine needs raw text, so clean rows are staged without theirs."""
+    rejected = F.col("disposition") != C.CLEAN
+    return labelled_raw.withColumns({f"raw_{c}": F.when(rejected, F.col(f"raw_{c}")) for c in C.RAW_COLUMNS})
+
+
 def _counters_row(labelled: DataFrame) -> dict:
     return Q.label_counters(labelled).first().asDict()
 
@@ -179,13 +186,13 @@ def full_load(
     run = _Run(spark, wh, mode, clock, run_id)
     try:
         t0 = time.perf_counter()
-        labelled = persist_labels(label_feed(feed, formats=formats, keep_raw=True))
-        t1 = time.perf_counter()
-        counters = _counters_row(labelled)
-        write_quarantine(labelled, wh, run.run_id, run.started_at.date())
-        t2 = time.perf_counter()
-        inserted, stamp = T.insert_if_absent(Q.clean_rows(labelled), wh.requests_path, clock())
-        t3 = time.perf_counter()
+        with staged(_raw_text_of_rejected(label_feed(feed, formats=formats, keep_raw=True))) as labelled:
+            t1 = time.perf_counter()
+            counters = _counters_row(labelled)
+            write_quarantine(labelled, wh, run.run_id, run.started_at.date())
+            t2 = time.perf_counter()
+            inserted, stamp = T.insert_if_absent(Q.clean_rows(labelled), wh.requests_path, clock())
+            t3 = time.perf_counter()
         table_rows, wm = table_state(spark, wh.requests_path)
         run.finish("completed", counters["rows_in"], inserted, counters["rows_in"] - inserted, wm)
     except Exception:
@@ -194,8 +201,8 @@ def full_load(
     if timings is not None:
         timings.update(extract=0, transform=int((t1 - t0) * 1000), load=int((t3 - t2) * 1000),
                        watermark=wm, run_id=run.run_id, counters=counters, inserted=inserted,
-                       stamp=stamp)
-    clean = counters["would_load"]
+                       stamp=stamp, started_at=run.started_at)
+    clean =counters["would_load"]
     row = dict(
         rows_in=counters["rows_in"], parse_errors=counters["parse_errors"], extracted=counters["extracted"],
         duplicates=counters["duplicates"], invalid=counters["invalid"], rejected=counters["rejected"],
@@ -250,16 +257,13 @@ def batched_load(
     spark = configure(feed.sparkSession)
     run = _Run(spark, wh, "full", clock, run_id)
     try:
-        labelled = persist_labels(label_batches(feed, batch_size, formats))
-        c = labelled.agg(
-            F.count(F.lit(1)).alias("extracted"),
-            F.coalesce(F.max("batch") + 1, F.lit(0)).alias("batches"),
-            F.count_if(F.col("disposition") != C.CLEAN).alias("rejected"),
-        ).first()
-        stored = T.read_requests(spark, wh.requests_path).select("unique_key")
-        candidates = Q.clean_rows(labelled).join(stored, "unique_key", "left_anti")
-        marked = first_in_group(candidates, ["unique_key"], ["batch", "src_file", "src_row", ROW_ID], "_keep")
-        inserted, _ = T.insert_if_absent(marked.where(F.col("_keep")), wh.requests_path, clock())
+        with staged(label_batches(feed, batch_size, formats)) as labelled:
+            c = labelled.agg(
+                F.count(F.lit(1)).alias("extracted"),
+                F.coalesce(F.max("batch") + 1, F.lit(0)).alias("batches"),
+                F.count_if(F.col("disposition") != C.CLEAN).alias("rejected"),
+            ).first()
+            inserted, _ = T.insert_if_absent(earliest_clean_per_key(labelled), wh.requests_path, clock())
         wm = table_watermark(spark, wh.requests_path)
         run.finish("completed", c["extracted"], inserted, c["extracted"] - inserted, wm)
     except Exception:
@@ -292,19 +296,20 @@ def incremental_load(
     run = _Run(spark, wh, mode, clock, run_id)
     try:
         w_before = run.ledger.watermark()
-        labelled = persist_labels(label_feed(feed, formats=formats))
-        clean = Q.clean_rows(labelled)
         if w_before[0] is None:
             qualifies = F.lit(True)
         else:
             start = w_before[0] - (lookback or dt.timedelta(0))
             qualifies = _above(start, w_before[1])
-        flagged = clean.withColumn("_q", qualifies)
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("clean"), F.count_if(F.col("_q")).alias("qualifying")
-        ).first()
-        rows_in = labelled.count()
-        inserted, _ = T.insert_if_absent(flagged.where(F.col("_q")), wh.requests_path, clock())
+        with staged(label_feed(feed, formats=formats)) as labelled:
+            is_clean = F.col("disposition") == C.CLEAN
+            counts = labelled.agg(
+                F.count(F.lit(1)).alias("rows_in"),
+                F.count_if(is_clean).alias("clean"),
+                F.count_if(is_clean & qualifies).alias("qualifying"),
+            ).first()
+            inserted, _ = T.insert_if_absent(Q.clean_rows(labelled).where(qualifies), wh.requests_path, clock())
+        rows_in = counts["rows_in"]
         wm_after = _greatest(table_watermark(spark, wh.requests_path), w_before)
         run.finish("completed", rows_in, inserted, rows_in - inserted, wm_after)
     except Exception:
@@ -326,10 +331,11 @@ def replay_incremental(
 ) -> DataFrame:
     """Replay the feed as nightly incremental runs, one per delivered file in path order.
 
-    All files are labelled in one distributed pass (duplicates counted within each file) and
-    written once, partitioned by file, to the checkpoint folder; each run then reads only
-    its own file's clean rows, compares them with the running watermark, and inserts new
-    keys. The watermark after a run is the greatest pair in the table.
+    All files are labelled in one distributed pass (duplicates counted within each file),
+    matched once with the stored keys, and staged by file. Each run then reads only its own
+    file's clean rows, compares them with the running watermark, and inserts new keys; only
+    keys added since the replay began are left to match. The watermark after a run is the
+    greatest pair in the table.
     """
     spark = configure(feed.sparkSession)
     create_tables(spark, wh)
@@ -338,31 +344,31 @@ def replay_incremental(
     table_max = table_watermark(spark, wh.requests_path)
     parsed = parse_records(with_row_id(feed), formats=formats)
     labelled = label_parsed(parsed, group_cols=("src_file",))
-    stage = f"{checkpoint_dir(spark)}/replay-{uuid.uuid4().hex}"
-    clean = Q.clean_rows(labelled).drop("disposition", "parse_error")
-    clean.write.partitionBy("src_file").parquet(stage)
-    files = [r["src_file"] for r in feed.select("src_file").distinct().orderBy("src_file").collect()]
-    # A feed without clean rows leaves no file to take a schema from.
-    staged = spark.read.schema(clean.schema).parquet(stage)
+    stored = T.read_requests(spark, wh.requests_path).select("unique_key").distinct().withColumn("_stored", F.lit(True))
+    clean = Q.clean_rows(labelled).drop("disposition", "parse_error").join(stored, "unique_key", "left")
+    files = feed.groupBy("src_file").agg(F.count(F.lit(1)).alias("n")).orderBy("src_file").collect()
     out = []
-    for f in files:
-        run_id = str(uuid.uuid4())
-        started = clock()
-        rows = staged.where(F.col("src_file") == f)
-        if w[0] is None:
-            rows = rows.withColumn("_q", F.lit(True))
-        else:
-            rows = rows.withColumn("_q", _above(w[0], w[1]))
-        counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_q")).alias("q")).first()
-        inserted, stamp = T.insert_if_absent(rows.where(F.col("_q")), wh.requests_path, clock())
-        if inserted:
-            added = S.high_watermark(T.rows_loaded_at(spark, wh.requests_path, stamp)).first()
-            table_max = _greatest(table_max, (added["last_created_at"], added["last_unique_key"]))
-        w = _greatest(table_max, w)
-        ledger.append(run_id=run_id, run_mode="incremental", started_at=started, completed_at=clock(),
-                      status="completed", rows_processed=counts["n"], rows_inserted=inserted,
-                      rows_skipped=counts["n"] - inserted, last_created_at=w[0], last_unique_key=w[1])
-        out.append((f, counts["n"] - counts["q"], inserted, w[0], w[1]))
+    since = clock()
+    with staged(clean, "src_file") as clean_rows:
+        for f in files:
+            run_id = str(uuid.uuid4())
+            started = clock()
+            rows = clean_rows.where(F.col("src_file").eqNullSafe(F.lit(f["src_file"])))
+            above = F.lit(True) if w[0] is None else _above(w[0], w[1])
+            below = rows.where(~above).count()
+            inserted, stamp = T.insert_if_absent(
+                rows.where(above & F.col("_stored").isNull()), wh.requests_path, clock(),
+                stored_keys=T.rows_loaded_since(spark, wh.requests_path, since).select("unique_key"),
+            )
+            since = min(since, stamp)
+            if inserted:
+                added = S.high_watermark(T.rows_loaded_at(spark, wh.requests_path, stamp)).first()
+                table_max = _greatest(table_max, (added["last_created_at"], added["last_unique_key"]))
+            w = _greatest(table_max, w)
+            ledger.append(run_id=run_id, run_mode="incremental", started_at=started, completed_at=clock(),
+                          status="completed", rows_processed=f["n"], rows_inserted=inserted,
+                          rows_skipped=f["n"] - inserted, last_created_at=w[0], last_unique_key=w[1])
+            out.append((f["src_file"], below, inserted, w[0], w[1]))
     return spark.createDataFrame(
         out, "src_file string, below_watermark bigint, inserted bigint, wm_created_at timestamp, wm_key bigint"
     )
@@ -378,8 +384,9 @@ REPORT_SCHEMA = (
 
 def full_load_with_report(feed: DataFrame, wh: Warehouse, input_path: str,
                           clock: Callable[[], dt.datetime] = T.utc_now) -> DataFrame:
-    """Run a full load, refresh the summaries, and write the run's JSON report to
-    runs/YYYYMMDD.json under the warehouse. Returns the report as one row."""
+    """Run a full load, refresh the summaries, and write the run's report as one JSON document,
+    runs/YYYYMMDD.json under the warehouse, named for the day the run began. Returns the report
+    as one row."""
     spark = feed.sparkSession
     info: dict = {}
     t_read = time.perf_counter()
@@ -401,8 +408,7 @@ def full_load_with_report(feed: DataFrame, wh: Warehouse, input_path: str,
         "status": "success",
     }
     df = spark.createDataFrame([report], REPORT_SCHEMA)
-    day = clock().strftime("%Y%m%d")
-    df.coalesce(1).write.mode("overwrite").json(f"{wh.reports_root}/{day}.json")
+    write_document(spark, f"{wh.reports_root}/{info['started_at']:%Y%m%d}.json", report_as_json(df))
     return df
 
 

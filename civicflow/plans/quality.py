@@ -225,44 +225,20 @@ def quarantine_sample(
     labelled_raw: DataFrame,
     n: int = 100,
     seed: int = 7,
-    oversample: float = 4.0,
 ) -> DataFrame:
     """min(n, count) rows per non-clean label, drawn uniformly without replacement.
 
-    Every row gets a seeded uniform draw; the sample is the n smallest draws of its label.
-    To keep ranking off the full label (which may hold a third of all rows), rows are first
-    thinned to draws below a per-label threshold expected to keep ~`oversample`*n rows; if a
-    label keeps too few, the threshold is raised and the step repeated, so the result is
-    always the exact n smallest draws.
+    Every row gets a seeded uniform draw; the sample is the n smallest draws of its label. The
+    draw hashes what the row shows and the number of its copy, so a seed gives the same sample
+    however the files are split. Spark keeps only n rows a label in each task before ranking.
     """
-    rejected = labelled_raw.where(F.col("disposition") != C.CLEAN).select(
-        "disposition", "src_file", "src_row", F.col("raw_unique_key").alias("unique_key"),
-        F.xxhash64(F.lit(seed), "src_file", "src_row", ROW_ID).alias("_draw"),
-    )
-    sizes = {r["disposition"]: r["c"] for r in
-             rejected.groupBy("disposition").agg(F.count(F.lit(1)).alias("c")).collect()}
-    factor = oversample
-    while True:
-        cut = None
-        for label, c in sizes.items():
-            share = F.lit(min(1.0, factor * n / max(c, 1)))
-            is_label = F.col("disposition") == label
-            cut = F.when(is_label, share) if cut is None else cut.when(is_label, share)
-        if cut is None:
-            cut = F.lit(1.0)
-        frac = (F.col("_draw").cast("double") - F.lit(float(-(2**63)))) / F.lit(float(2**64))
-        thinned = rejected.where(frac <= cut)
-        kept = {r["disposition"]: r["c"] for r in
-                thinned.groupBy("disposition").agg(F.count(F.lit(1)).alias("c")).collect()}
-        if all(kept.get(label, 0) >= min(n, c) for label, c in sizes.items()):
-            break
-        factor *= 4
-    w = Window.partitionBy("disposition").orderBy("_draw", "src_file", "src_row")
-    return (
-        thinned.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= n)
-        .select("disposition", "src_file", "src_row", "unique_key")
-    )
+    shown = ["disposition", "src_file", "src_row", "unique_key"]
+    rejected = labelled_raw.where(F.col("disposition") != C.CLEAN).withColumn("unique_key", F.col("raw_unique_key"))
+    copies = rejected.groupBy(*shown).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.select(*shown, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy"))
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *shown, "_copy"))
+    w = Window.partitionBy("disposition").orderBy("_draw", "src_file", "src_row", "unique_key", "_copy")
+    return drawn.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).select(*shown)
 
 
 # Reference SQL (DuckDB dialect) over `request_feed` and `service_requests` views, built on

@@ -40,16 +40,20 @@ def insert_if_absent(
     rows: DataFrame,
     table_path: str,
     ingested_at: dt.datetime | None = None,
+    stored_keys: DataFrame | None = None,
 ) -> tuple[int, dt.datetime]:
     """Append `rows` (typed request columns, distinct keys) whose key is not stored.
 
-    Returns the number appended and the load stamp written into `ingested_at`, which is the
-    same for every row of this write, so the appended rows can be read back by it.
+    `stored_keys` (unique_key) replaces the table's keys where the caller knows that no other
+    stored key can match. Returns the number appended and the load stamp written into
+    `ingested_at`, which is the same for every row of this write, so the appended rows can be
+    read back by it.
     """
     spark = rows.sparkSession
     stamp = ingested_at or utc_now()
-    stored_keys = read_requests(spark, table_path).select("unique_key")
-    new = typed_columns(rows).join(stored_keys, "unique_key", "left_anti")
+    if stored_keys is None:
+        stored_keys = read_requests(spark, table_path).select("unique_key")
+    new =typed_columns(rows).join(stored_keys, "unique_key", "left_anti")
     obs = Observation(f"inserted_{uuid.uuid4().hex}")
     (
         new.withColumn("ingested_at", F.lit(stamp).cast("timestamp"))
@@ -67,6 +71,11 @@ def rows_loaded_at(spark: SparkSession, table_path: str, stamp: dt.datetime) ->
     )
 
 
+def rows_loaded_since(spark: SparkSession, table_path: str, stamp: dt.datetime) -> DataFrame:
+    """Rows of the table written by loads stamped `stamp` or later."""
+    return read_requests(spark, table_path).where(F.col("ingested_at") >= F.lit(stamp).cast("timestamp"))
+
+
 def constraint_violation() -> "F.Column":
     """Reason a typed row breaks the stored table's NOT NULL or borough CHECK constraints."""
     return (

@@ -27,7 +27,8 @@ from civicflow.operators.ordering import ROW_ID, first_in_group
 from civicflow.operators.parsing import parse_records
 from civicflow.plans import quality as Q
 from civicflow.plans import tables as T
-from civicflow.plans.loads import Warehouse, init_tables, persist_labels
+from civicflow.plans.loads import Warehouse, init_tables
+from civicflow.plans.staging import staged
 from civicflow.session import configure
 from civicflow.sources.csv_files import _base_path, as_feed, csv_scan
 
@@ -47,27 +48,32 @@ class FileStreamLoad:
         """Create the warehouse's tables and publish both summaries, where they don't exist."""
         init_tables(spark, self.wh)
 
-    def process_files(self, spark: SparkSession, paths: list[str], base: str, batch_id: int) -> int:
-        """Load one micro-batch of files; returns the number of rows inserted."""
+    def process_files(self, spark: SparkSession, paths: list[str], base: str, batch_id: int, run_date: str) -> int:
+        """Load one micro-batch of files; returns the number of rows inserted.
+
+        Rejected records are kept per `run_date` and batch. Both must be the same when a batch
+        is replayed, which then replaces its own records."""
         configure(spark)
         records = as_feed(csv_scan(spark, sorted(paths), recursive=False, base=base, with_row_id=True))
         records = records.withColumn("raw_unique_key", F.col("unique_key"))
         parsed = parse_records(records, formats=self.formats,
                                keep=("src_file", "src_row", "raw_unique_key"))
-        labelled = persist_labels(label_parsed(parsed, group_cols=("src_file",)))
-        rejected = labelled.where(F.col("disposition") != C.CLEAN).select(
-            "src_file", F.col("src_row").alias("record_no"), "disposition",
-            F.col("raw_unique_key").alias("unique_key"),
-            F.lit(self.clock().date().isoformat()).alias("run_date"),
-        )
-        rejected.write.mode("overwrite").parquet(f"{self.wh.quarantine_root}/stream/batch={batch_id}")
-        stored = T.read_requests(spark, self.wh.requests_path).select("unique_key")
-        candidates = Q.clean_rows(labelled).join(stored, "unique_key", "left_anti")
-        first = first_in_group(candidates, ["unique_key"], ["src_file", "src_row", ROW_ID], "_keep")
-        inserted, _ = T.insert_if_absent(first.where(F.col("_keep")), self.wh.requests_path, self.clock())
-        table = T.read_requests(spark, self.wh.requests_path)
-        touched = table.join(Q.clean_rows(labelled).select("unique_key"), "unique_key", "left_semi")
-        self.summaries(spark).refresh_incremental(table, touched, report=False)
+        with staged(label_parsed(parsed, group_cols=("src_file",))) as labelled:
+            rejected = labelled.where(F.col("disposition") != C.CLEAN).select(
+                "src_file", F.col("src_row").alias("record_no"), "disposition",
+                F.col("raw_unique_key").alias("unique_key"),
+            )
+            rejected.write.mode("overwrite").parquet(
+                f"{self.wh.quarantine_root}/stream/run_date={run_date}/batch={batch_id}"
+            )
+            marked = first_in_group(Q.clean_rows(labelled), ["unique_key"], ["src_file", "src_row", ROW_ID], "_keep")
+            first = marked.where(F.col("_keep"))
+            inserted, _ = T.insert_if_absent(first, self.wh.requests_path, self.clock())
+            # Rows can only have been added to the groups of these, by this run of the batch or
+            # by one that broke off.
+            self.summaries(spark).refresh_incremental(
+                T.read_requests(spark, self.wh.requests_path), first, report=False
+            )
         return inserted
 
 
@@ -97,14 +103,16 @@ def start_file_stream(
         .option("pathGlobFilter", "*.csv")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(incoming)
-        .select("path")
+        .select("path", F.date_format("modificationTime", "yyyy-MM-dd").alias("arrived"))
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch holds one short row per new file (at most max_files_per_trigger).
-        paths = [r["path"] for r in batch.collect()]
-        if paths:
-            load.process_files(batch.sparkSession, paths, base, batch_id)
+        files = batch.collect()
+        if files:
+            # The day the last file arrived: a replay of the batch finds the same.
+            run_date = max(r["arrived"] for r in files)
+            load.process_files(batch.sparkSession, [r["path"] for r in files], base, batch_id, run_date)
 
     writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -113,7 +121,8 @@ def start_file_stream(
 
 def stream_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Records the stream rejected so far, one row per record."""
-    return spark.read.parquet(f"{wh.quarantine_root}/stream").select(
+    schema = "src_file string, record_no long, disposition string, unique_key string"
+    return spark.read.schema(schema).parquet(f"{wh.quarantine_root}/stream").select(
         "src_file", "record_no", "disposition", "unique_key"
     )
 

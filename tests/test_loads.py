@@ -2,6 +2,8 @@
 watermarks, crash recovery and the per-file replay."""
 
 import datetime as dt
+import json
+import os
 
 import pandas as pd
 import pytest
@@ -120,7 +122,14 @@ def test_lookback_zero_equals_incremental(spark, feed, wh, data_root, scratch):
     b = loads.incremental_load(feed, other).first()
     assert a.asDict() == b.asDict()
     c = loads.incremental_load(feed, other, lookback=dt.timedelta(days=7)).first()
-    assert c["inserted"] >= 0 and c["wm_after_created_at"] >= b["wm_after_created_at"]
+    assert c["wm_after_created_at"] >= b["wm_after_created_at"]
+    # The look back reaches rows below the watermark that the first load left out.
+    assert c["below_watermark"] < b["below_watermark"] + b["inserted"] + b["already_present"]
+
+
+def _staged_copies(spark) -> list[str]:
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return [name for name in os.listdir(folder) if name.startswith("staged-")]
 
 
 class _CrashOnce:
@@ -139,10 +148,11 @@ class _CrashOnce:
 def test_rerun_after_crash_completes_the_load(spark, feed, wh, data_root, scratch):
     # Calls: run start, insert stamp, completion (fails) -> the data is written, the ledger
     # says failed, and the watermark has not moved.
+    failed = Ledger(spark, wh.ledger_path).read().where(F.col("status") == "failed").count()
     with pytest.raises(RuntimeError):
         loads.incremental_load(feed, wh, clock=_CrashOnce(3))
-    ledger = Ledger(spark, wh.ledger_path).read()
-    assert ledger.where(F.col("status") == "failed").count() >= 1
+    assert Ledger(spark, wh.ledger_path).read().where(F.col("status") == "failed").count() == failed + 1
+    assert not _staged_copies(spark)
     rerun = loads.incremental_load(feed, wh).first()
     assert rerun["inserted"] == 0
     clean = loads.Warehouse(scratch + "/clean")
@@ -160,7 +170,35 @@ def test_replay_watermark_never_decreases(spark, feed, wh):
     assert len(out) == feed.select("src_file").distinct().count()
     marks = [(r["wm_created_at"], r["wm_key"]) for r in out]
     assert all(a <= b for a, b in zip(marks, marks[1:]))
-    assert _keys(spark, wh).count() == before + sum(r["inserted"] for r in out)
+    table = _keys(spark, wh)
+    assert table.count() == before + sum(r["inserted"] for r in out)
+    assert table.count() == table.select("unique_key").distinct().count()
+
+
+def test_replay_equals_single_file_loads(spark, feed, wh, data_root, scratch):
+    other = loads.Warehouse(scratch + "/other")
+    read_table(spark, f"{data_root}/sf0.001", C.REQUESTS_TABLE).write.parquet(other.requests_path)
+    read_table(spark, f"{data_root}/sf0.001", C.LEDGER_TABLE).write.parquet(other.ledger_path)
+    files = [r[0] for r in feed.select("src_file").distinct().orderBy("src_file").limit(3).collect()]
+    some = feed.where(F.col("src_file").isin(files))
+    replayed = loads.replay_incremental(some, wh).orderBy("src_file").collect()
+    for row, name in zip(replayed, files, strict=True):
+        one = loads.incremental_load(some.where(F.col("src_file") == name), other).first()
+        assert (row["below_watermark"], row["inserted"]) == (one["below_watermark"], one["inserted"])
+        assert (row["wm_created_at"], row["wm_key"]) == (one["wm_after_created_at"], one["wm_after_key"])
+    runs = [Ledger(spark, w.ledger_path).read().where("status = 'completed'").groupBy()
+            .sum("rows_processed", "rows_inserted").first() for w in (wh, other)]
+    assert runs[0] == runs[1]
+
+
+def test_report_is_one_document_of_the_day_the_run_began(spark, feed, wh):
+    times = iter([dt.datetime(2024, 12, 1, 23, 59, tzinfo=dt.timezone.utc)])
+    later = dt.datetime(2024, 12, 2, 0, 5, tzinfo=dt.timezone.utc)
+    row = loads.full_load_with_report(feed, wh, "feed", clock=lambda: next(times, later)).first()
+    with open(f"{wh.reports_root}/20241201.json") as fh:
+        document = json.load(fh)
+    assert document["rows"] == row["rows"].asDict() and document["status"] == "success"
+    assert document["watermarks"]["last_unique_key"] == row["watermarks"]["last_unique_key"]
 
 
 def test_insert_if_absent_never_updates(spark, feed, wh):

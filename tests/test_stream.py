@@ -85,13 +85,14 @@ def test_replayed_micro_batch_changes_nothing(spark):
     load = FileStreamLoad(wh)
     load.initialise_summaries(spark)
     paths = [f"file:{incoming}/2024/12/01/sr_1.csv"]
-    first = load.process_files(spark, paths, wh.root, batch_id=0)
+    first = load.process_files(spark, paths, wh.root, batch_id=0, run_date="2024-12-01")
     rows = T.read_requests(spark, wh.requests_path).count()
     rejected = stream_quarantine(spark, wh).count()
-    again = load.process_files(spark, paths, wh.root, batch_id=0)
+    again = load.process_files(spark, paths, wh.root, batch_id=0, run_date="2024-12-01")
     assert first == 1 and again == 0
     assert T.read_requests(spark, wh.requests_path).count() == rows
     assert stream_quarantine(spark, wh).count() == rejected == 2
+    assert os.listdir(f"{wh.quarantine_root}/stream") == ["run_date=2024-12-01"]
     table = T.read_requests(spark, wh.requests_path)
     for name, fn in T.SUMMARIES.items():
         assert sorted(load.summaries(spark).read(name).collect()) == sorted(fn(table).collect())

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from civicflow import contract as C
 from civicflow import jobs
+from civicflow.operators.labelling import label_feed
+from civicflow.plans import quality as Q
 from civicflow.plans import summaries as S
 from civicflow.plans import tables as T
+from civicflow.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +118,16 @@ def test_approx_distinct_keys_within_five_percent(spark, sf):
         assert abs(est[f]["distinct_keys_est"] - row["nunique"]) <= 0.05 * row["nunique"]
 
 
+def test_quarantine_sample_does_not_depend_on_file_splits(spark, sf, scratch):
+    feed = read_table(spark, sf, C.FEED_TABLE)
+    feed.repartition(5, "unique_key").write.parquet(f"{scratch}/feed")
+    samples = [
+        sorted(map(str, Q.quarantine_sample(label_feed(f, keep_raw=True), n=20).collect()))
+        for f in (feed, spark.read.parquet(f"{scratch}/feed"))
+    ]
+    assert samples[0] == samples[1]
+
+
 def test_quarantine_sample(spark, sf):
     sample = jobs.quarantine_sample(spark, sf, n=25, seed=3).toPandas()
     again = jobs.quarantine_sample(spark, sf, n=25, seed=3).toPandas()
