@@ -103,13 +103,17 @@ def _sketch(words: int, bands: int):
     return run
 
 
+#: A node and where it is compared first: its fullest bucket, its piece there and how many there are.
+_PLACE = ["node", "key", "piece", "pieces"]
+
+
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in shingle_sets(batch.column("text"), words):
+                placed = batch.slice(first, len(sets)).select(_PLACE)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["node", "shingles"],
+                    placed.columns + [pa.array([s.tobytes() for s in sets], pa.binary())], [*_PLACE, "shingles"]
                 )
 
     return run
@@ -185,27 +189,35 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
     loads = members.groupBy("key").agg(F.sum("n").alias("load"))
     fullest = members.groupBy("node").agg(F.max(F.struct("size", "key", "n")).alias("b")).select("node", "b.key", "b.n")
     fullest = saved(fullest.join(loads, "key"))
-    sources = nodes.join(fullest.select("node"), "node", "left_semi").select("node", "source.*")
-    sets = saved(texts_of(texts, sources, ["node"]).mapInArrow(_full_sets(words), "node binary, shingles binary"))
+    pieces = _pieces("load")
+    placed = fullest.select("node", "key", F.pmod(F.xxhash64("node"), pieces).alias("piece"), pieces.alias("pieces"))
+    sources = nodes.select("node", "source").join(placed, "node").select(*_PLACE, "source.*")
+    sets = saved(
+        texts_of(texts, sources, _PLACE).mapInArrow(
+            _full_sets(words), "node binary, key long, piece long, pieces int, shingles binary"
+        )
+    )
 
     # First every node meets the others of its fullest bucket, in pieces if that is large.
     compare = _compare(percent)
-    placed = fullest.select("node", "key", F.col("node").alias("label"), F.pmod(F.xxhash64("node"), _pieces("load")).alias("piece"), _pieces("load").alias("pieces"))
     near = saved(
-        placed.join(sets, "node").select("key", "piece", "node", "label", "shingles").groupBy("key", "piece").applyInArrow(compare, _COMPARED)
+        sets.select("key", "piece", "node", F.col("node").alias("label"), "shingles")
+        .groupBy("key", "piece")
+        .applyInArrow(compare, _COMPARED)
     ).select("node", F.col("joined").alias("label"))
 
     # One node of each component then stands for it, to bring the pieces of a bucket together.
-    heads = placed.where("pieces > 1").join(near.where("node = label").select("node"), "node", "left_semi").join(fullest.select("node", "n"), "node")
+    split = sets.where("pieces > 1")
+    heads = fullest.join(near.where("node = label"), "node").where(_pieces("load") > 1)
     head_loads = heads.groupBy("key").agg(F.sum("n").alias("head_load"))
     merged = saved(
         heads.join(head_loads, "key")
         .withColumn("piece", F.pmod(F.xxhash64("node", F.lit(1)), _pieces("head_load")))
-        .join(sets, "node")
+        .join(split.select("node", "shingles"), "node")
         .select("key", "piece", "node", "label", "shingles")
         .groupBy("key", "piece")
         .applyInArrow(compare, _COMPARED)
-    ).select(F.col("label"), "joined")
+    ).select("label", "joined")
     near = saved(near.join(merged, "label", "left").select("node", F.coalesce("joined", "label").alias("label")))
 
     # Last, buckets whose members are still apart. Buckets of the same members count once. The
@@ -228,7 +240,7 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
     links = (
         labelled.join(apart, "key")
         .select("key", "node", "label", F.explode(spread).alias("piece"))
-        .join(sets, "node")
+        .join(sets.select("node", "shingles"), "node")
         .select("key", "piece", "node", "label", "shingles")
         .groupBy("key", "piece")
         .applyInArrow(compare, _COMPARED)
