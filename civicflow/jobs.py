@@ -26,6 +26,7 @@ from civicflow.plans import ledger as L
 from civicflow.plans import loads
 from civicflow.plans import quality as Q
 from civicflow.plans import summaries as S
+from civicflow.plans import versions as V
 from civicflow.session import configure
 from civicflow.sources.csv_files import header_check as _header_check
 from civicflow.sources.tables import read_table
@@ -355,3 +356,23 @@ def quarantine_sample(spark, tables_dir, n=100, seed=7):
 def quarantine_rows(spark, tables_dir, run_id="review"):
     """Every rejected landed row with its raw text and disposition, for review."""
     return Q.quarantine_rows(_labelled(spark, tables_dir, keep_raw=True), run_id)
+
+
+def complaint_hotspots(spark, tables_dir):
+    """Small areas of the city with their volume and most frequent complaint."""
+    return S.complaint_hotspots(_requests(spark, tables_dir))
+
+
+def ledger_reconciliation(spark, tables_dir):
+    """Stored rows against the rows each completed run claims, to find half-finished loads."""
+    return L.ledger_reconciliation(_ledger(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def current_requests(spark, tables_dir):
+    """The latest known state of every request, closings delivered after its load included."""
+    return V.current_requests(_parsed(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def recoverable_requests(spark, tables_dir):
+    """Requests that a load lost entirely to rejected rows and that a lenient borough rule saves."""
+    return V.recoverable_requests(_labelled(spark, tables_dir), _requests(spark, tables_dir))

@@ -11,6 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicflow.operators.rules import in_bounding_box
+
 _MICROS_PER_HOUR = 3_600_000_000.0
 
 
@@ -121,6 +123,26 @@ def monthly_borough_resolution(requests: DataFrame) -> DataFrame:
     )
 
 
+def complaint_hotspots(requests: DataFrame) -> DataFrame:
+    """Requests per square of 0.01 degrees inside the city's box, with the most frequent type.
+
+    Ties go to the smallest type. A NULL type counts as a request but is never the top type."""
+    placed = requests.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & in_bounding_box())
+    by_type = placed.groupBy(
+        F.floor(F.col("latitude") * 100.0).alias("lat_cell"),
+        F.floor(F.col("longitude") * 100.0).alias("lon_cell"),
+        "complaint_type",
+    ).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("closed_at").isNull()).alias("open"))
+    top = F.min(F.when(F.col("complaint_type").isNotNull(), F.struct((-F.col("n")).alias("less"), "complaint_type")))
+    return (
+        by_type.groupBy("lat_cell", "lon_cell")
+        .agg(F.sum("n").alias("requests"), F.sum("open").alias("open_requests"), top.alias("top"))
+        .select("lat_cell", "lon_cell", "requests", "open_requests",
+                F.col("top.complaint_type").alias("top_complaint_type"),
+                F.coalesce(-F.col("top.less"), F.lit(0).cast("long")).alias("top_requests"))
+    )
+
+
 def open_backlog_by_borough(requests: DataFrame) -> DataFrame:
     return (
         requests.where(F.col("closed_at").isNull())
@@ -325,3 +347,20 @@ SELECT * FROM service_requests
 WHERE created_at >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2022-02-01 00:00:00+00'
   AND borough = 'BROOKLYN'
 """
+
+COMPLAINT_HOTSPOTS_SQL = """
+WITH placed AS (
+    SELECT CAST(floor(latitude * 100.0::DOUBLE) AS BIGINT) AS lat_cell,
+           CAST(floor(longitude * 100.0::DOUBLE) AS BIGINT) AS lon_cell, complaint_type, closed_at
+    FROM service_requests WHERE latitude BETWEEN 40.4 AND 41.2 AND longitude BETWEEN -74.3 AND -73.4),
+areas AS (
+    SELECT lat_cell, lon_cell, count(*) AS requests, count(*) - count(closed_at) AS open_requests
+    FROM placed GROUP BY 1, 2),
+tops AS (
+    SELECT lat_cell, lon_cell, complaint_type, count(*) AS n FROM placed
+    WHERE complaint_type IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY lat_cell, lon_cell ORDER BY n DESC, complaint_type) = 1)
+SELECT lat_cell, lon_cell, requests, open_requests, complaint_type AS top_complaint_type,
+       coalesce(n, 0) AS top_requests
+FROM areas LEFT JOIN tops USING (lat_cell, lon_cell)
+"""

@@ -10,6 +10,7 @@ from civicflow import jobs
 from civicflow.plans import ledger as L
 from civicflow.plans import quality as Q
 from civicflow.plans import summaries as S
+from civicflow.plans import versions as V
 
 TABLES = ["request_feed", "service_requests", "etl_watermarks"]
 
@@ -60,6 +61,10 @@ CASES = [
     ("dedup_per_batch", jobs.dedup_per_batch, Q.dedup_per_batch_sql()),
     ("quarantine_rows", jobs.quarantine_rows, Q.quarantine_rows_sql()),
     ("late_rows_report", jobs.late_rows_report, Q.late_rows_report_sql()),
+    ("complaint_hotspots", jobs.complaint_hotspots, S.COMPLAINT_HOTSPOTS_SQL),
+    ("ledger_reconciliation", jobs.ledger_reconciliation, L.LEDGER_RECONCILIATION_SQL),
+    ("current_requests", jobs.current_requests, V.current_requests_sql()),
+    ("recoverable_requests", jobs.recoverable_requests, V.recoverable_requests_sql()),
 ]
 
 
