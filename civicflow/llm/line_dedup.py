@@ -1,195 +1,149 @@
 """Remove blocks of lines that other documents hold too.
 
-A hash rolls over the hashes of neighbouring lines and ends a chunk where its value says so. The same
-lines therefore make the same chunks wherever they stand, whatever was inserted before them.
-Chunks whose hash repeats are compared byte for byte; one copy of each stays.
+Every two neighbouring lines are a pair, named by a 128-bit digest of their bytes. A pair that stands
+anywhere earlier goes, so a repeated block goes from its first line to its last, whatever stands
+around it and however long it is.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.llm.byte_text import RollingHash, mix64, text_blocks
-from civicflow.llm.lineage import saved
-from civicflow.llm.rowwise import keyed_texts, texts_of, with_results
+from civicflow.llm.byte_text import mix64, text_blocks
+from civicflow.llm.rowwise import keyed_texts
 from civicflow.sources.tables import read_table
 
-#: Lines that decide whether a chunk ends after the last of them.
-WINDOW = 2
-#: A chunk ends after one line in so many, on average.
-MEAN_LINES = 4
-MIN_LINES = 2
 
-
-def line_chunks(data: np.ndarray, offsets: np.ndarray, rolling: RollingHash):
-    """Chunks of at least ``MIN_LINES`` lines: starts, ends, hashes, and each text's first chunk."""
+def line_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every pair of neighbouring lines: its digest as two numbers, its text and its first line there."""
     newline = data == 10
     breaks = np.unique(np.concatenate([offsets, np.flatnonzero(newline) + 1]))
     starts, ends = breaks[:-1], breaks[1:]
-    sums = rolling.prefix(data)
+    text = np.searchsorted(offsets, starts, "right") - 1
+    first = np.flatnonzero(text[1:] == text[:-1])
     # A last line is the same with and without its line feed.
-    hashes = rolling.spans(sums, starts, ends - newline[ends - 1])
-    first_line = np.searchsorted(starts, offsets)
-    rolled = mix64(hashes + np.uint64(1))
-    rolled[1:] = mix64(rolled[1:] + hashes[:-1])
-    stop = (rolled % np.uint64(MEAN_LINES) == 0).tolist()
-    a, z, first = [], [], [0]
-    for top, end in zip(first_line[:-1].tolist(), first_line[1:].tolist(), strict=True):
-        at = top
-        for i in range(top, end):
-            if i + 1 - at >= MIN_LINES and (stop[i] or i + 1 == end):
-                a.append(at)
-                z.append(i)
-                at = i + 1
-        first.append(len(a))
-    a, z = np.array(a, np.int64), np.array(z, np.int64)
-    start, end = starts[a], ends[z]
-    return start, end, rolling.spans(sums, start, end - newline[end - 1] if len(end) else end), np.array(first), np.diff(first_line)
-
-
-def _hashes(texts: pa.Array) -> list[pa.Array]:
-    rolling, hashes, counts, lines = RollingHash(), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for _, data, offsets in text_blocks(texts, lower=False):
-        _, _, found, first, n = line_chunks(data, offsets, rolling)
-        hashes.append(found.view(np.int64))
-        counts.append(np.diff(first))
-        lines.append(n)
-    ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
-    return [pa.array(np.concatenate(lines)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes)))]
-
-
-_PLACE = ["id", "text_key", "start", "end"]
-
-
-def _rank(place: tuple) -> tuple:
-    """Places in order of id, nulls last, then of text and position."""
-    return (place[0] is None, *place) if place[0] is not None else (True, *place[1:])
-
-
-def _repeated_chunks(schema: T.StructType):
-    """Chunks with repeated hashes. Of equal ones in a batch the first goes on; the others are out."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling = RollingHash()
-        for batch in batches:
-            ids, keys, wanted = (batch.column(c).to_pylist() for c in ("id", "text_key", "chunks"))
-            for base, data, offsets in text_blocks(batch.column("text"), lower=False):
-                start, end, hashes, first, _ = line_chunks(data, offsets, rolling)
-                raw, found = data.tobytes(), {}
-                for i in range(len(offsets) - 1):
-                    for chunk in wanted[base + i]:
-                        c = first[i] + chunk
-                        a, z = int(start[c]), int(end[c])
-                        place = (ids[base + i], keys[base + i], a - int(offsets[i]), z - int(offsets[i]))
-                        found.setdefault(raw[a : z - (raw[z - 1] == 10)], []).append((place, int(hashes[c].view(np.int64))))
-                rows = []
-                for text, places in found.items():
-                    places.sort(key=lambda p: _rank(p[0]))
-                    rows.append((places[0][1], text, *places[0][0]))
-                    # What is out already needs no comparison and goes anywhere.
-                    rows += [(p[1] ^ p[2], None, *p) for p, _ in places[1:] if p != places[0][0]]
-                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], _arrow(schema))
-
-    return run
+    stops = (ends - newline[ends - 1])[first + 1] if len(first) else first
+    raw = data.tobytes()
+    digests = [hashlib.blake2b(raw[a:z], digest_size=16).digest() for a, z in zip(starts[first].tolist(), stops.tolist(), strict=True)]
+    line = first - np.searchsorted(text, text[first])
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2), text[first], line
 
 
-def _arrow(schema: T.StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
+def _places(ids: list, keys: list) -> np.ndarray:
+    """Where each text stands in order of id, nulls last, then of text; the same for the same document."""
+    names = [(i is None, 0 if i is None else i, k) for i, k in zip(ids, keys, strict=True)]
+    order = {name: place for place, name in enumerate(sorted(set(names)))}
+    return np.array([order[name] for name in names], np.int64)
 
-    return to_arrow_schema(schema)
 
-
-def _later_copies(schema: T.StructType):
-    """Places of all copies but the first. Rows arrive sorted by hash."""
+def _pairs(schema: pa.Schema):
+    """Pairs of lines. Of equal ones in a block the first goes on; the others are cuts (``end`` is set)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, first = None, {}
         for batch in batches:
-            out = []
-            columns = [batch.column(c).to_pylist() for c in ("hash", "chunk", *_PLACE)]
-            for key, text, *place in zip(*columns, strict=True):
-                place = tuple(place)
-                if text is None:
-                    out.append(place)
+            for base, data, offsets in text_blocks(batch.column("text"), lower=False):
+                digests, text, line = line_pairs(data, offsets)
+                if not len(text):
                     continue
-                if key != now:
-                    now, first = key, {}
-                kept = first.setdefault(text, place)
-                if kept != place:
-                    if _rank(place) < _rank(kept):
-                        first[text], place = place, kept
-                    out.append(place)
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in out], _arrow(schema))
+                rows = batch.slice(base, len(offsets) - 1)
+                keys = rows.column("text_key").to_numpy()
+                place = _places(rows.column("id").to_pylist(), keys.tolist())[text]
+                order = np.lexsort((line, place, digests[:, 1], digests[:, 0]))
+                new = np.ones(len(order), np.bool_)
+                new[1:] = (np.diff(digests[order], axis=0) != 0).any(1)
+                kept = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+                same_text = place[order] == place[kept]
+                # A pair that overlaps the kept one leaves it whole.
+                start = np.where(same_text, np.maximum(line[order], line[kept] + 2), line[order])
+                gone = ~new & ~(same_text & (line[order] == line[kept]))
+                cut_text, start, end = text[order][gone], start[gone], line[order][gone] + 2
+                # Cuts that touch are one.
+                along = np.lexsort((end, start, cut_text))
+                cut_text, start, end = cut_text[along], start[along], end[along]
+                begins = np.ones(len(start), np.bool_)
+                begins[1:] = (cut_text[1:] != cut_text[:-1]) | (start[1:] > end[:-1])
+                stops = np.append(begins[1:], True)[: len(begins)]
+                cut_text, start, end = cut_text[begins], start[begins], end[stops]
+                first = order[new]
+                # Cuts need no comparison and go anywhere.
+                anywhere = mix64(keys[cut_text].view(np.uint64) + start.astype(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([digests[first, 0], anywhere])),
+                        pa.array(np.concatenate([digests[first, 1], anywhere])),
+                        rows.column("id").take(pa.array(np.concatenate([text[first], cut_text]))),
+                        pa.array(np.concatenate([keys[text[first]], keys[cut_text]])),
+                        pa.array(np.concatenate([line[first], start]).astype(np.int32)),
+                        pa.array(np.concatenate([np.zeros(len(first)), end]).astype(np.int32), mask=np.arange(len(first) + len(end)) < len(first)),
+                    ],
+                    schema=schema,
+                )
 
     return run
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, removed = [], []
+        texts, before, removed = [], [], []
         for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist(), strict=True):
-            lines = 0
+            n = (text.count("\n") + (not text.endswith("\n"))) if text else 0
+            before.append(n)
             if cuts:
-                raw, parts, at = text.encode(), [], 0
+                lines = text.split("\n")
+                lines = [line + "\n" for line in lines[:-1]] + lines[-1:]
+                kept, at = [], 0
                 for cut in cuts:
-                    parts.append(raw[at : cut["start"]])
-                    at = cut["end"]
-                    gone = raw[cut["start"] : at]
-                    lines += gone.count(b"\n") + (not gone.endswith(b"\n"))
-                text = b"".join([*parts, raw[at:]]).decode()
+                    kept += lines[at : cut["start"]]
+                    at = max(at, cut["end"])
+                kept += lines[at:n]
+                text, n = "".join(kept), n - len(kept)
             texts.append(text)
-            removed.append(lines)
+            removed.append(n if cuts else 0)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(texts, pa.string()), batch.column("n_lines"), pa.array(removed, pa.int64())],
+            [batch.column("id"), pa.array(texts, pa.string()), pa.array(before, pa.int64()), pa.array(removed, pa.int64())],
             ["id", "text", "n_lines", "n_removed"],
         )
 
 
 def remove_repeated_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Take out chunks of lines that an earlier document, or the same one earlier, holds too.
+    """Take out all neighbouring lines that stand together in an earlier document, or earlier in the same one.
 
-    A chunk has two lines at least and four on average; lines end with a line feed. Of equal chunks
-    the one in the document with the least id stays (null ids come last), the first within a
-    document. Rows that repeat both id and text are one document and stay alike. Null texts stay null,
-    and texts of one line whole.
+    Lines end with a line feed; a single line that repeats between others stays. Of equal pairs of
+    lines the one in the document with the least id comes first (null ids come last), and within a
+    document the upper one. Rows that repeat both id and text are one document and stay alike. Null
+    texts stay null, and texts of one line whole.
 
     Returns one row per input row: ``id``, ``text``, ``n_lines`` (before) and ``n_removed`` lines.
     """
-    texts = keyed_texts(df, id_col, text_col)
-    fields = [T.StructField("n_lines", T.LongType()), T.StructField("hashes", T.ArrayType(T.LongType()))]
-    rows = saved(with_results(texts, "text", fields, _hashes, keep_text=False)[0].dropDuplicates(["id_key", "text_key"]))
-    chunks = rows.select("id", "id_key", "text_key", F.posexplode("hashes").alias("chunk", "hash"))
-    # Saved, so that the join below may split a chunk that many documents have.
-    repeated = saved(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    wanted = chunks.join(repeated, "hash", "left_semi").groupBy("id", "id_key", "text_key").agg(F.collect_list("chunk").alias("chunks"))
+    from pyspark.sql.pandas.types import to_arrow_schema
 
+    texts = keyed_texts(df, id_col, text_col)
     id_field = T.StructField("id", texts.schema["id"].dataType)
-    place = [id_field, *(T.StructField(c, T.LongType()) for c in _PLACE[1:])]
-    compared = T.StructType([T.StructField("hash", T.LongType()), T.StructField("chunk", T.BinaryType()), *place])
+    long, integer = T.LongType(), T.IntegerType()
+    fields = [T.StructField("high", long), T.StructField("low", long), id_field, T.StructField("text_key", long)]
+    schema = T.StructType([*fields, T.StructField("start", integer), T.StructField("end", integer)])
+    pairs = texts.select("id", "text", "text_key").mapInArrow(_pairs(to_arrow_schema(schema)), schema)
+
+    earliest = Window.partitionBy("high", "low", F.col("end").isNull()).orderBy(F.col("id").isNull(), "id", "text_key", "start")
+    same_text = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("text_key") == F.col("kept.text_key"))
+    later = ~(same_text & (F.col("start") == F.col("kept.start")))
+    start = F.when(F.col("end").isNull() & same_text, F.greatest("start", F.col("kept.start") + 2)).otherwise(F.col("start"))
     cuts = (
-        texts_of(texts, wanted, ["id", "text_key", "chunks"])
-        .mapInArrow(_repeated_chunks(compared), compared)
-        .repartition("hash")
-        .sortWithinPartitions("hash")
-        .mapInArrow(_later_copies(T.StructType(place)), T.StructType(place))
-        .groupBy(F.xxhash64("id").alias("id_key"), "text_key")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-    )
-    changes = rows.join(cuts, ["id_key", "text_key"], "left").select("id_key", "text_key", "n_lines", "cuts")
-    cleaned = T.StructType(
-        [id_field, T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType())]
-    )
-    return (
-        texts.join(changes, ["id_key", "text_key"])
-        .select("id", "text", "n_lines", "cuts")
-        .mapInArrow(_without, cleaned)
+        pairs.withColumn("kept", F.first(F.struct("id", "text_key", "start")).over(earliest))
+        .where(F.col("end").isNotNull() | later)
+        .select(F.xxhash64("id").alias("id_key"), "text_key", start.alias("from"), F.coalesce("end", F.col("start") + 2).alias("to"))
+        .groupBy("id_key", "text_key")
+        .agg(F.array_sort(F.collect_set(F.struct(F.col("from").alias("start"), F.col("to").alias("end")))).alias("cuts"))
     )
+    cleaned = T.StructType([id_field, T.StructField("text", T.StringType()), T.StructField("n_lines", long), T.StructField("n_removed", long)])
+    return texts.join(cuts, ["id_key", "text_key"], "left").select("id", "text", "cuts").mapInArrow(_without, cleaned)
 
 
 def documents_without_repeated_lines(spark, tables_dir: str) -> DataFrame:

@@ -140,6 +140,20 @@ def test_repeated_lines_keep_one_copy(spark):
     assert (out[3]["text"], out[4]["text"], out[5]["text"]) == (None, "", "one line")
 
 
+def test_short_repeated_blocks_go_whole(spark):
+    rows = []
+    for n in range(2, 11):
+        block = "".join(f"line {i} of the block of {n}\n" for i in range(n))
+        rows += [(n, f"start {n}\n{block}end {n}"), (100 + n, f"other start {n}\n{block}other end {n}\n")]
+    rows += [(200, "other start 2\nline 3 of the block of 9\nline 4 of the block of 9"), (201, "-\n-\n-\n-\nlast"), (None, "-\n-\nlast")]
+    out = {r["id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "doc_id", "text").collect()}
+    for n in range(2, 11):
+        assert (out[n]["text"], out[n]["n_removed"]) == (rows[2 * n - 4][1], 0)
+        assert (out[100 + n]["text"], out[100 + n]["n_removed"]) == (f"other start {n}\nother end {n}\n", n)
+    assert out[200]["text"] == "other start 2\n" and out[200]["n_lines"] == 3
+    assert out[201]["text"] == "-\n-\nlast" and out[None]["text"] == ""
+
+
 def test_sharding_is_even_and_stable(docs):
     table = lookup_table(["a", "b", "c"], 101)
     assert sorted(table.count(i) for i in range(3)) == [33, 34, 34]
