@@ -221,22 +221,36 @@ def ngram_components(df: DataFrame, id_col: str, text_col: str, words: int = 5,
     near = saved(near.join(merged, "label", "left").select("node", F.coalesce("joined", "label").alias("label")))
 
     # Last, buckets whose members are still apart. Buckets of the same members count once. The
-    # largest component of a bucket is cut into pieces, and each piece meets all the others.
+    # largest component of a bucket is cut into pieces and the other members into blocks; each piece
+    # meets each block, and the blocks meet in pairs. So no task holds more than two of them.
     labelled = members.select("key", "node", "n").join(near, "node")
     by_label = labelled.groupBy("key", "label").agg(
         F.sum("n").alias("load"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("names")
     )
     apart = (
         by_label.groupBy("key")
-        .agg(F.max(F.struct("load", "label")).alias("top"), F.count("*").alias("labels"), F.sum("names").alias("names"))
+        .agg(
+            F.max(F.struct("load", "label")).alias("top"),
+            F.sum("load").alias("load"),
+            F.count("*").alias("labels"),
+            F.sum("names").alias("names"),
+        )
         .where("labels > 1")
         .groupBy("names")
-        .agg(F.min(F.struct("key", "top")).alias("b"))
-        .select("b.key", F.col("b.top.label").alias("top"), _pieces("b.top.load").alias("pieces"))
+        .agg(F.min(F.struct("key", "top", "load")).alias("b"))
+        .select("b.key", F.col("b.top.label").alias("top"), F.col("b.top.load").alias("top_load"), (F.col("b.load") - F.col("b.top.load")).alias("rest"))
+        .select("key", "top", _pieces("top_load").cast("long").alias("pieces"), _pieces("rest").cast("long").alias("blocks"))
+    )
+    pieces, blocks = F.col("pieces"), F.col("blocks")
+    piece, block = F.pmod(F.xxhash64("node"), pieces), F.pmod(F.xxhash64("node", F.lit(2)), blocks)
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    others = F.filter(upto(blocks), lambda b: b != block)
+    spread = F.when(F.col("label") == F.col("top"), F.transform(upto(blocks), lambda b: piece * blocks + b)).otherwise(
+        F.concat(
+            F.transform(upto(pieces), lambda p: p * blocks + block),
+            F.transform(others, lambda b: (pieces + F.least(b, block)) * blocks + F.greatest(b, block)),
+        )
     )
-    spread = F.when(
-        F.col("label") == F.col("top"), F.array(F.pmod(F.xxhash64("node"), F.col("pieces")))
-    ).otherwise(F.sequence(F.lit(0).cast("long"), F.col("pieces").cast("long") - 1))
     links = (
         labelled.join(apart, "key")
         .select("key", "node", "label", F.explode(spread).alias("piece"))

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from civicflow.llm import ngram_join
 from civicflow.llm.cuckoo_index import CuckooIndex
 from civicflow.llm.decontamination import byte_spans, find_leaks
 from civicflow.llm.exact_dedup import exact_duplicates
@@ -66,6 +67,28 @@ def test_components_match_all_pairs(docs):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_texts_of_one_template_are_compared_in_bounded_groups(spark, monkeypatch):
+    # Made-up texts: 98 of 108 n-grams are everyone's, which is too few to link. Ten pairs are near copies.
+    template = " ".join(f"t{i}" for i in range(100))
+    own = [" ".join(f"own{i}x{j}" for j in range(10)) for i in range(200)]
+    rows = [(i, f"{template} {own[i]}") for i in range(200)] + [(1000 + i, f"{template} {own[i]} more") for i in range(10)]
+    compare = ngram_join._compare
+
+    def bounded(percent):
+        run = compare(percent)
+
+        def check(table):
+            assert table.num_rows <= 80, f"{table.num_rows} sets in one group"
+            return run(table)
+
+        return check
+
+    monkeypatch.setattr(ngram_join, "PIECE_SHINGLES", 2000)
+    monkeypatch.setattr(ngram_join, "_compare", bounded)
+    found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 3, 90)
+    assert {r["id"]: r["component_id"] for r in found.collect()} == {i: i % 1000 for i, _ in rows}
+
+
 def test_one_of_each_group_stays(docs):
     kept = drop_similar(docs, "doc_id", "text", 3, 90)
     assert kept.columns == docs.columns
