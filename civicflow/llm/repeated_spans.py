@@ -4,7 +4,8 @@ Every window of ``length`` bytes has an anchor: the substring of ``ANCHOR`` byte
 hash in it. Equal windows have equal anchors at the same place, so only windows whose anchor
 repeats can repeat. Around such anchors, the bytes to the right and to the left are sorted as
 suffixes; two windows are the same if both sides agree far enough, which the common prefixes of
-neighbours in the sorted order tell.
+neighbours in the sorted order tell. Around an anchor that stands in very many places, every window
+gets a 128-bit hash instead, and equal hashes tell: those spread over all tasks.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.llm.byte_text import RollingHash, text_blocks
+from civicflow.llm.byte_text import RollingHash, mix64, text_blocks
 from civicflow.llm.lineage import saved
 from civicflow.llm.rowwise import keyed_texts, texts_of, with_results
 from civicflow.llm.suffix_sort import blind_trie_sort, shallow_groups
 from civicflow.sources.tables import read_table
 
 ANCHOR = 64
-#: Contexts sorted at a time within a task, unless one anchor has more.
+#: Contexts sorted at a time within a task. Windows around anchors with more places are hashed.
 CONTEXTS_AT_ONCE = 50_000
+#: Windows hashed at a time, unless one context has more.
+WINDOWS_AT_ONCE = 1 << 19
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, rolling: RollingHash):
@@ -206,6 +210,75 @@ def _spans(length: int):
     return run
 
 
+def _window_hashes(length: int):
+    """Windows of contexts by hash. Those found twice at once are spans already (``end`` is set).
+
+    Each hash goes on once from a block, so that no task gets all places of a common window.
+    """
+
+    def found(contexts: list[bytes], rows: list[list[int]], starts: list[list[int]], one: RollingHash, two: RollingHash):
+        data = np.frombuffer(b"".join(contexts), np.uint8)
+        sizes = np.fromiter(map(len, contexts), np.int64, len(contexts))
+        windows = sizes - length + 1
+        context = np.repeat(np.arange(len(contexts)), windows)
+        at = np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
+        begin = at + (np.cumsum(sizes) - sizes)[context]
+        high, low = (h.spans(h.prefix(data), begin, begin + length) for h in (one, two))
+        order = np.lexsort((low, high))
+        new = np.ones(len(order), np.bool_)
+        new[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+        group = np.cumsum(new) - 1
+        places = np.fromiter(map(len, rows), np.int64, len(rows))
+        several = np.bincount(group, places[context[order]]) > 1
+        twice = np.zeros(len(order), np.bool_)
+        twice[order] = several[group]
+        first = order[new]
+        # One place stands for each hash.
+        out = [
+            high[first].view(np.int64),
+            low[first].view(np.int64),
+            np.array([r[0] for r in rows], np.int64)[context[first]],
+            np.array([s[0] for s in starts], np.int64)[context[first]] + at[first],
+            np.full(len(first), -1),
+        ]
+        # Runs of repeated windows, for every place of their context.
+        opens = twice.copy()
+        opens[1:] &= ~twice[:-1] | (context[1:] != context[:-1])
+        shuts = twice.copy()
+        shuts[:-1] &= ~twice[1:] | (context[1:] != context[:-1])
+        spans = [
+            (row, start + a, start + z + length)
+            for c, a, z in zip(context[opens].tolist(), at[opens].tolist(), at[shuts].tolist(), strict=True)
+            for row, start in zip(rows[c], starts[c], strict=True)
+        ]
+        done = np.array(spans, np.int64).reshape(-1, 3)
+        anywhere = mix64(done[:, 0].view(np.uint64) + done[:, 1].astype(np.uint64)).view(np.int64)
+        columns = [np.concatenate(c) for c in zip(out, [anywhere, anywhere, *done.T], strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["high", "low", "row", "start", "end"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one, two = RollingHash(), RollingHash(23)
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("context")).to_numpy()
+            cuts = np.cumsum(sizes - length + 1) // WINDOWS_AT_ONCE
+            for part in np.split(np.arange(len(cuts)), np.flatnonzero(np.diff(cuts)) + 1):
+                if len(part):
+                    some = batch.slice(part[0], len(part))
+                    yield found(*(some.column(c).to_pylist() for c in ("context", "rows", "starts")), one, two)
+
+    return run
+
+
+def _common_spans(contexts: DataFrame, length: int) -> DataFrame:
+    """The spans of ``_spans``, for contexts of anchors that stand in too many places to sort."""
+    hashed = contexts.mapInArrow(_window_hashes(length), "high long, low long, row long, start long, end long")
+    same = Window.partitionBy("high", "low", F.col("end") < 0).orderBy("row", "start")
+    # Another block has the window too if a neighbour in this order has its hash.
+    twin = F.lag("row").over(same).isNotNull() | F.lead("row").over(same).isNotNull()
+    end = F.when(F.col("end") < 0, F.col("start") + length).otherwise(F.col("end"))
+    return hashed.withColumn("twin", twin).where("twin or end >= 0").select("row", "start", end.alias("end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, counts = [], []
@@ -259,19 +332,23 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 400)
     rows = saved(rows.withColumn("row", F.monotonically_increasing_id()))
     anchors = rows.select("row", F.posexplode("keys").alias("run", "key"))
     # Saved, so that the join below may split a key that many rows have.
-    repeated = saved(anchors.groupBy("key").count().where("count > 1").select("key"))
+    repeated = saved(anchors.groupBy("key").count().where("count > 1"))
     runs = anchors.join(repeated, "key", "left_semi").groupBy("row").agg(F.array_sort(F.collect_list("run")).alias("runs"))
 
     wanted = rows.select("row", "id_key", "text_key").join(runs, "row")
     found = saved(texts_of(texts, wanted, ["row", "runs"]))
+    contexts = found.mapInArrow(_contexts(length), "key long, left int, context binary, rows array<long>, starts array<long>")
+    common = repeated.where(F.col("count") > CONTEXTS_AT_ONCE).select("key")
+    several = not common.isEmpty()
     spans = (
-        found.mapInArrow(_contexts(length), "key long, left int, context binary, rows array<long>, starts array<long>")
+        (contexts.join(F.broadcast(common), "key", "left_anti") if several else contexts)
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(_spans(length), "row long, start long, end long")
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
+    if several:
+        spans = spans.unionByName(_common_spans(contexts.join(F.broadcast(common), "key", "left_semi"), length))
+    spans = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     cut = found.select("row", "text").join(spans, "row").mapInArrow(_cut, _CUT)
     return rows.select("id", "row", "n_bytes", "whole_sha256").join(cut, "row", "left").select(
         "id",

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from civicflow.llm import ngram_join
+from civicflow.llm import ngram_join, repeated_spans
 from civicflow.llm.cuckoo_index import CuckooIndex
 from civicflow.llm.decontamination import byte_spans, find_leaks
 from civicflow.llm.exact_dedup import exact_duplicates
@@ -135,6 +135,42 @@ def test_repeated_spans_match_brute_force(docs):
     assert any(n for _, _, n, _ in expected)
 
 
+def test_a_passage_in_many_texts_is_never_sorted_at_once(spark, monkeypatch):
+    # Made-up texts: 60 hold one passage between words of their own, three hold a longer part of it.
+    length = 100
+    own = lambda i: " ".join(hashlib.md5(b"%d-%d" % (i, j)).hexdigest() for j in range(5))
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [f"{own(i)} {passage} {own(i + 1000)}" for i in range(60)]
+    texts += [f"{own(7)[-50:]} {passage} {own(i + 2000)}" for i in range(3)]
+    seen = {}
+    for t in texts:
+        for i in range(len(t) - length + 1):
+            seen[t[i : i + length]] = seen.get(t[i : i + length], 0) + 1
+    expected = {}
+    for doc, t in enumerate(texts):
+        gone = {j for i in range(len(t) - length + 1) if seen[t[i : i + length]] > 1 for j in range(i, i + length)}
+        kept = "".join(c for j, c in enumerate(t) if j not in gone)
+        expected[doc] = (len(gone), 1, hashlib.sha256(kept.encode()).hexdigest())
+    spans = repeated_spans._spans
+
+    def bounded(length):
+        run = spans(length)
+
+        def check(batches):
+            batches = list(batches)
+            keys = [k for b in batches for k in b.column("key").to_pylist()]
+            assert all(keys.count(k) <= 20 for k in set(keys)), "one anchor has too many contexts in a task"
+            return run(iter(batches))
+
+        return check
+
+    monkeypatch.setattr(repeated_spans, "CONTEXTS_AT_ONCE", 20)
+    monkeypatch.setattr(repeated_spans, "_spans", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    got = {r["id"]: (r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in remove_repeats(docs, "doc_id", "text", length).collect()}
+    assert got == expected
+
+
 def test_blind_trie_orders_like_sorted():
     strings = [b"abcabc", b"abc", b"", b"abd", b"abcabc", b"b", b"abca", b"\x00", b"abc\x00"]
     order, common = blind_trie_sort(strings)
