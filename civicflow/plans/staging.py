@@ -16,6 +16,12 @@ def _file_system(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 @contextmanager
 def staged(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Compute `df` once into the shared checkpoint folder and read it from there.
@@ -31,8 +37,7 @@ def staged(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         # The schema is given because a table without rows may leave no file to take it from.
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        files, target = _file_system(spark, path)
-        files.delete(target, True)
+        remove_folder(spark, path)
 
 
 def write_document(spark: SparkSession, path: str, text: str) -> None:
