@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.session import checkpoint_dir
@@ -18,3 +20,10 @@ def saved(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared checkpoint folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it as Parquet in the shared folder, so that later steps read single columns."""
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
