@@ -55,6 +55,10 @@ class Warehouse:
     def statistics_path(self) -> str:
         return f"{self.root}/statistics"
 
+    @property
+    def progress_path(self) -> str:
+        return f"{self.root}/file_progress"
+
     @property
     def quarantine_root(self) -> str:
         return f"{self.root}/bad_rows"
@@ -143,12 +147,14 @@ def init_tables(spark: SparkSession, wh: Warehouse) -> None:
             views.publish(name, summary(T.read_requests(spark, wh.requests_path)))
 
 
-def store_statistics(spark: SparkSession, wh: Warehouse) -> None:
-    """Store column statistics of the request table beside it."""
-    T.write_statistics(S.table_statistics(T.read_requests(spark, wh.requests_path)), wh.statistics_path)
+def store_statistics(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Store column statistics of the request table beside it, and return them as stored."""
+    found = S.table_statistics(T.read_requests(spark, wh.requests_path))
+    T.write_statistics(found, wh.statistics_path)
+    return spark.read.schema(found.schema).parquet(wh.statistics_path)
 
 
-class _Run:
+class Run:
     """Ledger bookkeeping of one run: a running row now, completed or failed at the end."""
 
     def __init__(self, spark: SparkSession, wh: Warehouse, mode: str, clock: Callable[[], dt.datetime],
@@ -183,7 +189,7 @@ def full_load(
     """Label the whole feed, quarantine rejected rows, insert clean rows with new keys, and
     record the run. 'Full' does not empty the table. Returns one row of run counters."""
     spark = configure(feed.sparkSession)
-    run = _Run(spark, wh, mode, clock, run_id)
+    run = Run(spark, wh, mode, clock, run_id)
     try:
         t0 = time.perf_counter()
         with staged(_raw_text_of_rejected(label_feed(feed, formats=formats, keep_raw=True))) as labelled:
@@ -202,7 +208,7 @@ def full_load(
         timings.update(extract=0, transform=int((t1 - t0) * 1000), load=int((t3 - t2) * 1000),
                        watermark=wm, run_id=run.run_id, counters=counters, inserted=inserted,
                        stamp=stamp, started_at=run.started_at)
-    clean =counters["would_load"]
+    clean = counters["would_load"]
     row = dict(
         rows_in=counters["rows_in"], parse_errors=counters["parse_errors"], extracted=counters["extracted"],
         duplicates=counters["duplicates"], invalid=counters["invalid"], rejected=counters["rejected"],
@@ -255,7 +261,7 @@ def batched_load(
     neither the table nor an earlier batch. Returns extracted, batches, rejected,
     would_load, inserted."""
     spark = configure(feed.sparkSession)
-    run = _Run(spark, wh, "full", clock, run_id)
+    run = Run(spark, wh, "full", clock, run_id)
     try:
         with staged(label_batches(feed, batch_size, formats)) as labelled:
             c = labelled.agg(
@@ -293,7 +299,7 @@ def incremental_load(
     """Insert clean rows past the last completed run's watermark (less `lookback`) whose
     key is not stored, then advance the watermark, which never moves back."""
     spark = configure(feed.sparkSession)
-    run = _Run(spark, wh, mode, clock, run_id)
+    run = Run(spark, wh, mode, clock, run_id)
     try:
         w_before = run.ledger.watermark()
         if w_before[0] is None:

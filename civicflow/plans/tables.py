@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from civicflow import contract as C
 from civicflow.plans import summaries as S
+from civicflow.plans.staging import staged
 
 SUMMARIES = {
     C.DAY_BOROUGH_VIEW: S.complaints_by_day_borough,
@@ -53,7 +54,7 @@ def insert_if_absent(
     stamp = ingested_at or utc_now()
     if stored_keys is None:
         stored_keys = read_requests(spark, table_path).select("unique_key")
-    new =typed_columns(rows).join(stored_keys, "unique_key", "left_anti")
+    new = typed_columns(rows).join(stored_keys, "unique_key", "left_anti")
     obs = Observation(f"inserted_{uuid.uuid4().hex}")
     (
         new.withColumn("ingested_at", F.lit(stamp).cast("timestamp"))
@@ -76,6 +77,9 @@ def rows_loaded_since(spark: SparkSession, table_path: str, stamp: dt.datetime)
     return read_requests(spark, table_path).where(F.col("ingested_at") >= F.lit(stamp).cast("timestamp"))
 
 
+ALREADY_STORED = "unique_key is stored"
+
+
 def constraint_violation() -> "F.Column":
     """Reason a typed row breaks the stored table's NOT NULL or borough CHECK constraints."""
     return (
@@ -95,20 +99,24 @@ def constraint_checked_write(
     rejects_path: str,
     ingested_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Write rows that keep the table's constraints and whose key is new; keep the others
-    with their reason under `rejects_path`. Returns written, skipped_constraint,
+    """Write rows that keep the table's constraints and whose key is new.
+
+    All others are kept under `rejects_path` with their reason: the constraint they break, or that
+    their key is stored. `rows` have distinct keys. Returns written, skipped_constraint,
     skipped_present."""
     spark = rows.sparkSession
-    checked = rows.withColumn("_reason", constraint_violation())
-    bad = checked.where(F.col("_reason").isNotNull())
-    bad.select(*[c for c in checked.columns if c != "_reason"], F.col("_reason").alias("reason")) \
-        .write.mode("append").parquet(rejects_path)
-    skipped_constraint = bad.count()
-    good = typed_columns(checked.where(F.col("_reason").isNull()))
-    candidates = good.count()
-    written, _ = insert_if_absent(good, table_path, ingested_at)
+    stored = read_requests(spark, table_path).select("unique_key", F.lit(True).alias("_stored"))
+    reason = F.coalesce(constraint_violation(), F.when(F.col("_stored"), F.lit(ALREADY_STORED)))
+    # Judged once, before the table changes.
+    with staged(rows.join(stored, "unique_key", "left").withColumn("reason", reason).drop("_stored")) as judged:
+        skipped = judged.where("reason is not null")
+        skipped.write.mode("append").parquet(rejects_path)
+        counts = judged.agg(
+            F.count_if(F.col("reason") == ALREADY_STORED).alias("present"), F.count("reason").alias("skipped")
+        ).first()
+        written, _ = insert_if_absent(judged.where("reason is null"), table_path, ingested_at)
     return spark.createDataFrame(
-        [(written, skipped_constraint, candidates - written)],
+        [(written, counts["skipped"] - counts["present"], counts["present"])],
         "written bigint, skipped_constraint bigint, skipped_present bigint",
     )
 

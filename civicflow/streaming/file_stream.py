@@ -1,21 +1,23 @@
-"""Load CSV files from an incoming folder as a stream.
-
-The stream source lists new files only (`binaryFile` with the content column pruned, so no
-file is read twice); each micro-batch then reads its files with the CSV reader, binding
-columns by each file's header. Every file is one chunk, as a nightly file used to be:
-its records are labelled within the file, rejected records go to the quarantine, clean
-records whose key is not stored are inserted (the first file in path order wins within a
-micro-batch), and both stored summaries are updated for the groups the chunk touched.
-
-Restarts resume from the stream checkpoint. A micro-batch that is replayed after a crash
-is harmless: the insert is an anti-join on stored keys, the quarantine folder of a batch is
-overwritten as a whole, and the summary update recomputes touched groups from the table.
+"""Load CSV files from an incoming folder as they arrive, and keep count of every file.
+
+A progress log says which files are finished. What is left of the folder's listing is loaded in path
+order, whatever the files' ages, so a file that was held up on its way is loaded like any other. The
+stream source only reports that something arrived.
+
+Each file is labelled on its own; its rejected records go to the quarantine, its clean records with a
+new key are inserted (of one key in several files, the first in path order), and both stored summaries
+are updated for the groups they touch.
+
+Before a group of files is loaded, the log names them and the time stamp that their rows will carry. If
+the load breaks off, the next one takes the same files with the same stamp. It can tell the rows that are
+already in from those of other loads, so no row is inserted twice and the counts come out the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,51 +32,105 @@ from civicflow.plans import tables as T
 from civicflow.plans.loads import Warehouse, init_tables
 from civicflow.plans.staging import staged
 from civicflow.session import configure
-from civicflow.sources.csv_files import _base_path, as_feed, csv_scan
+from civicflow.sources.csv_files import _base_path, as_feed, csv_scan, relative_name
+
+COUNTS = ("records", "inserted", "rejected", "already_present")
+# `stamp` is the load's ingestion time in microseconds; the counts are NULL until the file is finished.
+PROGRESS_SCHEMA = "src_file string, stamp long, finished boolean, " + ", ".join(f"{c} long" for c in COUNTS)
+# The source forgets nothing by age: files are chosen by the progress log.
+_ANY_AGE = "36500d"
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass
 class FileStreamLoad:
-    """What the stream writes to: the warehouse, and the summaries it keeps current."""
+    """What arriving files are loaded into: the warehouse, its summaries and its progress log."""
 
     wh: Warehouse
     formats: tuple[str, ...] = C.TIMESTAMP_FORMATS
-    clock: object = field(default=T.utc_now)
+    clock: Callable[[], dt.datetime] = T.utc_now
 
     def summaries(self, spark: SparkSession) -> T.VersionedSummaries:
         return T.VersionedSummaries(spark, self.wh.views_root)
 
-    def initialise_summaries(self, spark: SparkSession) -> None:
-        """Create the warehouse's tables and publish both summaries, where they don't exist."""
+    def initialise(self, spark: SparkSession) -> None:
+        """Create the warehouse's tables, both summaries and the progress log, where they don't exist."""
         init_tables(spark, self.wh)
-
-    def process_files(self, spark: SparkSession, paths: list[str], base: str, batch_id: int, run_date: str) -> int:
-        """Load one micro-batch of files; returns the number of rows inserted.
-
-        Rejected records are kept per `run_date` and batch. Both must be the same when a batch
-        is replayed, which then replaces its own records."""
+        spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("ignore").parquet(self.wh.progress_path)
+
+    def _log(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(PROGRESS_SCHEMA).parquet(self.wh.progress_path)
+
+    def progress(self, spark: SparkSession) -> DataFrame:
+        """Every finished file once, with its counts: records = inserted + rejected + already_present."""
+        done = self._log(spark).where("finished").groupBy("src_file")
+        return done.agg(F.min(F.struct("stamp", *COUNTS)).alias("p")).select("src_file", *[f"p.{c}" for c in COUNTS], "p.stamp")
+
+    def waiting(self, spark: SparkSession, incoming: str, base: str) -> DataFrame:
+        """Files of the folder that aren't finished; those of a load that broke off have its `stamp`."""
+        listed = (
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(incoming)
+            .select(relative_name(F.col("_metadata.file_path"), base).alias("src_file"), "path")
+        )
+        known = self._log(spark).groupBy("src_file").agg(F.max("stamp").alias("stamp"), F.max("finished").alias("finished"))
+        return listed.join(known, "src_file", "left").where(~F.coalesce("finished", F.lit(False))).select("src_file", "path", "stamp")
+
+    def load_arrived(self, spark: SparkSession, incoming: str, base: str | None = None, files_at_once: int | None = 1) -> int:
+        """Load all files that wait in `incoming`, in path order; returns how many.
+
+        `files_at_once` files are loaded in one pass, all of them if it is None. Results don't depend
+        on it; more files at once take less time, fewer keep the summaries closer to the files.
+        """
         configure(spark)
-        records = as_feed(csv_scan(spark, sorted(paths), recursive=False, base=base, with_row_id=True))
+        self.initialise(spark)
+        base = _base_path(base if base is not None else incoming)
+        # One short row per new file.
+        files = self.waiting(spark, incoming, base).orderBy("src_file").collect()
+        begun: dict[int, list] = {}
+        for f in files:
+            if f["stamp"] is not None:
+                begun.setdefault(f["stamp"], []).append(f)
+        for stamp in sorted(begun):
+            self._load(spark, begun[stamp], base, stamp)
+        fresh = [f for f in files if f["stamp"] is None]
+        last = self._log(spark).agg(F.coalesce(F.max("stamp"), F.lit(0))).first()[0]
+        step = files_at_once or max(len(fresh), 1)
+        for i in range(0, len(fresh), step):
+            last = max(last + 1, (self.clock() - _EPOCH) // dt.timedelta(microseconds=1))
+            group = fresh[i : i + step]
+            names = [(f["src_file"], last, False, None, None, None, None) for f in group]
+            spark.createDataFrame(names, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.wh.progress_path)
+            self._load(spark, group, base, last)
+        return len(files)
+
+    def _load(self, spark: SparkSession, files: list, base: str, stamp: int) -> None:
+        loaded_at = _EPOCH + dt.timedelta(microseconds=stamp)
+        records = as_feed(csv_scan(spark, [f["path"] for f in files], recursive=False, base=base, with_row_id=True))
         records = records.withColumn("raw_unique_key", F.col("unique_key"))
-        parsed = parse_records(records, formats=self.formats,
-                               keep=("src_file", "src_row", "raw_unique_key"))
+        parsed = parse_records(records, formats=self.formats, keep=("src_file", "src_row", "raw_unique_key"))
         with staged(label_parsed(parsed, group_cols=("src_file",))) as labelled:
-            rejected = labelled.where(F.col("disposition") != C.CLEAN).select(
-                "src_file", F.col("src_row").alias("record_no"), "disposition",
-                F.col("raw_unique_key").alias("unique_key"),
-            )
-            rejected.write.mode("overwrite").parquet(
-                f"{self.wh.quarantine_root}/stream/run_date={run_date}/batch={batch_id}"
-            )
+            labelled.where(F.col("disposition") != C.CLEAN).select(
+                "src_file", F.col("src_row").alias("record_no"), "disposition", F.col("raw_unique_key").alias("unique_key")
+            ).write.mode("overwrite").parquet(f"{self.wh.quarantine_root}/stream/run_date={loaded_at:%Y-%m-%d}/batch={stamp}")
+
             marked = first_in_group(Q.clean_rows(labelled), ["unique_key"], ["src_file", "src_row", ROW_ID], "_keep")
-            first = marked.where(F.col("_keep"))
-            inserted, _ = T.insert_if_absent(first, self.wh.requests_path, self.clock())
-            # Rows can only have been added to the groups of these, by this run of the batch or
-            # by one that broke off.
-            self.summaries(spark).refresh_incremental(
-                T.read_requests(spark, self.wh.requests_path), first, report=False
-            )
-        return inserted
+            table = T.read_requests(spark, self.wh.requests_path)
+            mine = F.col("ingested_at") == F.lit(loaded_at).cast("timestamp")
+            of_others = table.where(~mine).select("unique_key")
+            with staged(marked.where("_keep").join(of_others, "unique_key", "left_anti")) as new:
+                T.insert_if_absent(new, self.wh.requests_path, loaded_at, stored_keys=table.where(mine).select("unique_key"))
+                self.summaries(spark).refresh_incremental(T.read_requests(spark, self.wh.requests_path), new, report=False)
+                self._finish(spark, files, stamp, labelled, new)
+
+    def _finish(self, spark: SparkSession, files: list, stamp: int, labelled: DataFrame, new: DataFrame) -> None:
+        names = spark.createDataFrame([(f["src_file"],) for f in files], "src_file string")
+        read = labelled.groupBy("src_file").agg(F.count("*").alias("records"), F.count_if(F.col("disposition") != C.CLEAN).alias("rejected"))
+        added = new.groupBy("src_file").agg(F.count("*").alias("inserted"))
+        counts = names.join(read, "src_file", "left").join(added, "src_file", "left").fillna(0, ["records", "rejected", "inserted"])
+        counts.select(
+            "src_file", F.lit(stamp).alias("stamp"), F.lit(True).alias("finished"), "records", "inserted", "rejected",
+            (F.col("records") - F.col("rejected") - F.col("inserted")).alias("already_present"),
+        ).coalesce(1).write.mode("append").parquet(self.wh.progress_path)
 
 
 def start_file_stream(
@@ -82,45 +138,33 @@ def start_file_stream(
     incoming: str,
     load: FileStreamLoad,
     checkpoint_location: str,
-    max_files_per_trigger: int = 1,
     available_now: bool = True,
     base: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over `incoming` (searched recursively for *.csv files).
 
-    With `available_now` the query processes every file present and stops; otherwise it
-    keeps polling. Files are picked up in arrival order, at most `max_files_per_trigger`
-    per micro-batch, and within a micro-batch in path order. File names are reported
-    relative to `base` (by default the watched folder).
+    With `available_now` the query loads every file present and stops; otherwise it keeps polling.
+    File names are reported relative to `base` (by default the watched folder).
     """
     configure(spark)
-    load.initialise_summaries(spark)
-    base = _base_path(base if base is not None else incoming)
-    files = (
+    load.initialise(spark)
+    arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", _ANY_AGE)
         .load(incoming)
-        .select("path", F.date_format("modificationTime", "yyyy-MM-dd").alias("arrived"))
+        .select("path")
     )
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch holds one short row per new file (at most max_files_per_trigger).
-        files = batch.collect()
-        if files:
-            # The day the last file arrived: a replay of the batch finds the same.
-            run_date = max(r["arrived"] for r in files)
-            load.process_files(batch.sparkSession, [r["path"] for r in files], base, batch_id, run_date)
-
-    writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_location)
+    writer = arrivals.writeStream.foreachBatch(lambda batch, _: load.load_arrived(batch.sparkSession, incoming, base) and None)
+    writer = writer.option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def stream_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Records the stream rejected so far, one row per record."""
+    """Records of arrived files that were rejected so far, one row per record."""
     schema = "src_file string, record_no long, disposition string, unique_key string"
     return spark.read.schema(schema).parquet(f"{wh.quarantine_root}/stream").select(
         "src_file", "record_no", "disposition", "unique_key"

@@ -1,16 +1,18 @@
-"""The file stream: a restart resumes without loading or quarantining anything twice, and a
-file sent again under another name adds nothing. The delivered rows are made up."""
+"""The file stream: a restart resumes without loading or quarantining anything twice, a file of any
+age is loaded, and a file sent again under another name adds nothing. The delivered rows are made up."""
 
 import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicflow.plans import loads
 from civicflow.plans import summaries as S
 from civicflow.plans import tables as T
 from civicflow.streaming.file_stream import FileStreamLoad, start_file_stream, stream_quarantine
+from civicflow.streaming.nightly import nightly_load
 
 HEADER = "unique_key,created_date,closed_date,complaint_type,descriptor,borough,latitude,longitude\n"
 DAY1 = HEADER + "10,2024-12-01 08:00:00,,Heat,,BRONX,,\n11,2024-12-01 09:00:00,,Heat,,Nowhere,,\n10,2024-12-01 10:00:00,,Heat,,QUEENS,,\n"
@@ -18,12 +20,12 @@ DAY2 = HEADER + "12,2024-12-02 08:00:00,,Noise,,QUEENS,,\n10,2024-12-02 09:00:00
 DAY3 = HEADER + "13,2024-12-03 08:00:00,,Noise,,MANHATTAN,,\nx,2024-12-03 08:00:00,,Noise,,MANHATTAN,,\n"
 
 
-def _deliver(folder, name, text, order):
+def _deliver(folder, name, text, days_old=0):
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w") as fh:
         fh.write(text)
-    t = time.time() - 1000 + order
+    t = time.time() - 86400 * days_old
     os.utime(path, (t, t))
 
 
@@ -44,18 +46,19 @@ def test_restart_matches_one_run(spark):
     # Two deliveries, stop, then a third and a resend of the first under another name.
     wh = _new_warehouse(spark)
     incoming = f"{wh.root}/incoming"
-    _deliver(incoming, "2024/12/01/sr_1.csv", DAY1, 1)
-    _deliver(incoming, "2024/12/02/sr_2.csv", DAY2, 2)
+    _deliver(incoming, "2024/12/01/sr_1.csv", DAY1)
+    _deliver(incoming, "2024/12/02/sr_2.csv", DAY2)
     _run(spark, incoming, wh, f"{wh.root}/ckpt")
-    _deliver(incoming, "2024/12/03/sr_3.csv", DAY3, 3)
-    _deliver(incoming, "2024/12/03/sr_1_resend.csv", DAY1, 4)
+    _deliver(incoming, "2024/12/03/sr_3.csv", DAY3)
+    _deliver(incoming, "2024/12/03/sr_1_resend.csv", DAY1, days_old=10)
     _run(spark, incoming, wh, f"{wh.root}/ckpt")
 
     once = _new_warehouse(spark)
     incoming2 = f"{once.root}/incoming"
+    # The last in path order is the oldest.
     for i, (n, t) in enumerate([("2024/12/01/sr_1.csv", DAY1), ("2024/12/02/sr_2.csv", DAY2),
                                 ("2024/12/03/sr_3.csv", DAY3), ("2024/12/03/sr_1_resend.csv", DAY1)]):
-        _deliver(incoming2, n, t, i)
+        _deliver(incoming2, n, t, days_old=20 * i)
     _run(spark, incoming2, once, f"{once.root}/ckpt")
 
     got = sorted(T.typed_columns(T.read_requests(spark, wh.requests_path)).collect())
@@ -77,22 +80,49 @@ def test_restart_matches_one_run(spark):
     assert sorted(summary.collect()) == sorted(expected.collect())
 
 
-def test_replayed_micro_batch_changes_nothing(spark):
-    # A batch re-run after a crash (before its progress was recorded) must be harmless.
+def _counts(spark, wh):
+    return {r["src_file"][-8:]: tuple(r)[1:5] for r in FileStreamLoad(wh).progress(spark).collect()}
+
+
+def test_a_load_that_broke_off_is_counted_once(spark, monkeypatch):
     wh = _new_warehouse(spark)
     incoming = f"{wh.root}/incoming"
-    _deliver(incoming, "2024/12/01/sr_1.csv", DAY1, 1)
-    load = FileStreamLoad(wh)
-    load.initialise_summaries(spark)
-    paths = [f"file:{incoming}/2024/12/01/sr_1.csv"]
-    first = load.process_files(spark, paths, wh.root, batch_id=0, run_date="2024-12-01")
-    rows = T.read_requests(spark, wh.requests_path).count()
-    rejected = stream_quarantine(spark, wh).count()
-    again = load.process_files(spark, paths, wh.root, batch_id=0, run_date="2024-12-01")
-    assert first == 1 and again == 0
-    assert T.read_requests(spark, wh.requests_path).count() == rows
-    assert stream_quarantine(spark, wh).count() == rejected == 2
-    assert os.listdir(f"{wh.quarantine_root}/stream") == ["run_date=2024-12-01"]
+    _deliver(incoming, "sr_1.csv", DAY1)
+    _deliver(incoming, "sr_2.csv", DAY2)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        # Rows are in the table by then, but the file isn't finished.
+        patch.setattr(FileStreamLoad, "_finish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            FileStreamLoad(wh).load_arrived(spark, incoming)
+    assert T.read_requests(spark, wh.requests_path).count() == 2 and _counts(spark, wh) == {}
+    # A file that sorts first arrives in between; what had begun is completed before it.
+    _deliver(incoming, "sr_0.csv", DAY1, days_old=30)
+    assert FileStreamLoad(wh).load_arrived(spark, incoming) == 3
+    # records, inserted, rejected, already_present
+    assert _counts(spark, wh) == {"sr_0.csv": (3, 0, 2, 1), "sr_1.csv": (3, 1, 2, 0), "sr_2.csv": (2, 1, 0, 1)}
+    assert FileStreamLoad(wh).load_arrived(spark, incoming) == 0
+    assert stream_quarantine(spark, wh).count() == 4
     table = T.read_requests(spark, wh.requests_path)
+    assert sorted(r["unique_key"] for r in table.collect()) == [1, 10, 12]
     for name, fn in T.SUMMARIES.items():
-        assert sorted(load.summaries(spark).read(name).collect()) == sorted(fn(table).collect())
+        assert sorted(FileStreamLoad(wh).summaries(spark).read(name).collect()) == sorted(fn(table).collect())
+
+
+def test_nightly_load_takes_late_files(spark):
+    wh = _new_warehouse(spark)
+    incoming = f"{wh.root}/incoming"
+    _deliver(incoming, "2024/12/02/sr_2.csv", DAY2)
+    first = nightly_load(spark, incoming, wh).first()
+    _deliver(incoming, "2024/12/01/sr_1.csv", DAY1, days_old=10)
+    _deliver(incoming, "2024/12/03/sr_3.csv", DAY3)
+    second = nightly_load(spark, incoming, wh).first()
+    # files, late files, records, rejected, inserted, already present, table rows
+    assert tuple(first)[:7] == (1, 0, 2, 0, 2, 0, 3)
+    assert tuple(second)[:7] == (2, 1, 5, 3, 1, 1, 4) and second["last_unique_key"] == 13
+    assert tuple(nightly_load(spark, incoming, wh).first())[:7] == (0, 0, 0, 0, 0, 0, 4)
+    assert spark.read.parquet(wh.statistics_path).where("column_name = 'unique_key'").first()["max_value"] == "13"
+    assert len([f for f in os.listdir(wh.reports_root) if f.startswith("nightly-")]) == 3
