@@ -22,6 +22,7 @@ from civicflow.operators import rules as R
 from civicflow.operators.labelling import label_feed
 from civicflow.operators.ordering import with_row_id
 from civicflow.operators.parsing import closed_state, parse_records
+from civicflow.plans import followup as U
 from civicflow.plans import ledger as L
 from civicflow.plans import loads
 from civicflow.plans import quality as Q
@@ -376,3 +377,28 @@ def current_requests(spark, tables_dir):
 def recoverable_requests(spark, tables_dir):
     """Requests that a load lost entirely to rejected rows and that a lenient borough rule saves."""
     return V.recoverable_requests(_labelled(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def request_history(spark, tables_dir):
+    """Every state that a request went through, with the files that began and ended it."""
+    return V.request_history(_parsed(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def time_to_close(spark, tables_dir):
+    """Hours to close per complaint type, with requests that are still open taken into account."""
+    return U.time_to_close(_requests(spark, tables_dir))
+
+
+def backlog_by_day(spark, tables_dir):
+    """Requests opened, closed and still open at the end of each day, per borough."""
+    return U.backlog_by_day(current_requests(spark, tables_dir))
+
+
+def recurring_complaints(spark, tables_dir):
+    """How often complaints come back to the same small area within 30 days of being closed."""
+    return U.recurring_complaints(current_requests(spark, tables_dir))
+
+
+def borough_from_location(spark, tables_dir):
+    """Missing and unknown boroughs, worked out from the stored requests around them."""
+    return U.borough_from_location(_labelled(spark, tables_dir), _requests(spark, tables_dir))

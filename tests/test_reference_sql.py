@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from civicflow import jobs
+from civicflow.plans import followup as U
 from civicflow.plans import ledger as L
 from civicflow.plans import quality as Q
 from civicflow.plans import summaries as S
@@ -64,6 +65,11 @@ CASES = [
     ("complaint_hotspots", jobs.complaint_hotspots, S.COMPLAINT_HOTSPOTS_SQL),
     ("ledger_reconciliation", jobs.ledger_reconciliation, L.LEDGER_RECONCILIATION_SQL),
     ("current_requests", jobs.current_requests, V.current_requests_sql()),
+    ("request_history", jobs.request_history, V.request_history_sql()),
+    ("time_to_close", jobs.time_to_close, U.TIME_TO_CLOSE_SQL),
+    ("backlog_by_day", jobs.backlog_by_day, U.backlog_by_day_sql()),
+    ("recurring_complaints", jobs.recurring_complaints, U.recurring_complaints_sql()),
+    ("borough_from_location", jobs.borough_from_location, U.borough_from_location_sql()),
     ("recoverable_requests", jobs.recoverable_requests, V.recoverable_requests_sql()),
 ]
 
