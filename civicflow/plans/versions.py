@@ -22,7 +22,9 @@ def request_versions(parsed: DataFrame, requests: DataFrame) -> DataFrame:
 
     They follow each other by `delivered`, `src_file` and `src_row`. `src_file` names the file a version
     came from, NULL for the stored row."""
-    delivered = parsed.where(F.col("parse_error").isNull() & first_failed_rule(default_rules()).isNull())
+    # A condition on a new id can't move below the parser, which would otherwise run anew for every rule.
+    valid = (F.col("_checked") >= 0) & F.col("parse_error").isNull() & first_failed_rule(default_rules()).isNull()
+    delivered = parsed.withColumn("_checked", F.monotonically_increasing_id()).where(valid)
     return requests.select(
         "unique_key", *_PAYLOAD, F.lit(None).cast("string").alias("src_file"), F.lit(None).cast("long").alias("src_row"),
         F.lit(False).alias("delivered"),
