@@ -274,15 +274,15 @@ def jdbc_insert_new(
     num_partitions: int = 8,
 ) -> DataFrame:
     """Deliver typed rows to a relational table keyed by unique_key, inserting only keys the
-    database lacks. The stored keys are read in parallel ranges, anti-joined in Spark, and
-    the new rows are appended in batches over `num_partitions` connections."""
+    database lacks. The stored keys are read over one connection and anti-joined in Spark. The new
+    rows are fixed in the checkpoint folder before the table changes, then appended in batches over
+    `num_partitions` connections."""
     spark = rows.sparkSession
     keys = spark.read.jdbc(url, f"(SELECT unique_key FROM {table}) k", properties=properties)
-    new = typed_columns(rows).join(keys, "unique_key", "left_anti").cache()
-    inserted = new.count()
-    new.repartition(num_partitions).write.option("batchsize", batch_size).jdbc(
-        url, table, mode="append", properties=properties
-    )
-    new.unpersist()
+    with staged(typed_columns(rows).join(keys, "unique_key", "left_anti")) as new:
+        inserted = new.count()
+        new.repartition(num_partitions).write.option("batchsize", batch_size).jdbc(
+            url, table, mode="append", properties=properties
+        )
     total = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {table}) c", properties=properties).first()[0]
     return spark.createDataFrame([(inserted, int(total))], "inserted bigint, table_rows bigint")
