@@ -26,6 +26,7 @@ from civicflow.operators.ordering import ROW_ID, first_in_group, global_ordinal,
 from civicflow.operators.parsing import parse_records
 from civicflow.plans import quality as Q
 from civicflow.plans import summaries as S
+from civicflow.plans import stored_summaries as SS
 from civicflow.plans import tables as T
 from civicflow.plans.ledger import Ledger
 from civicflow.plans.staging import staged, write_document
@@ -35,9 +36,14 @@ from civicflow.session import checkpoint_dir, configure
 @dataclass(frozen=True)
 class Warehouse:
     """Folder layout of one deployment: the request table, the ledger, the summaries,
-    the quarantine, run reports and rejected-write logs."""
+    the quarantine, run reports and rejected-write logs.
+
+    With `key_buckets` the request table is kept in that many buckets of its key, so that loads don't
+    shuffle stored keys. Choose it when the table is created, about one per 200 million requests or at
+    least one per core, and keep it."""
 
     root: str
+    key_buckets: int | None = None
 
     @property
     def requests_path(self) -> str:
@@ -55,6 +61,10 @@ class Warehouse:
     def statistics_path(self) -> str:
         return f"{self.root}/statistics"
 
+    @property
+    def statistics_totals_root(self) -> str:
+        return f"{self.root}/statistics_totals"
+
     @property
     def progress_path(self) -> str:
         return f"{self.root}/file_progress"
@@ -130,7 +140,7 @@ def _check_mode(mode: str) -> None:
 
 def create_tables(spark: SparkSession, wh: Warehouse) -> None:
     """Create the request table and the ledger, empty, where they don't exist."""
-    spark.createDataFrame([], C.STORED_SCHEMA).write.mode("ignore").parquet(wh.requests_path)
+    T.create_table(spark, wh.requests_path, wh.key_buckets)
     spark.createDataFrame([], C.LEDGER_SCHEMA).write.mode("ignore").parquet(wh.ledger_path)
 
 
@@ -141,15 +151,18 @@ def init_tables(spark: SparkSession, wh: Warehouse) -> None:
     is computed from the request table.
     """
     create_tables(spark, wh)
-    views = T.VersionedSummaries(spark, wh.views_root)
-    for name, summary in T.SUMMARIES.items():
-        if views.current_path(name) is None:
-            views.publish(name, summary(T.read_requests(spark, wh.requests_path)))
+    views = SS.VersionedSummaries(spark, wh.views_root)
+    if any(views.current_path(name) is None for name in SS.SUMMARIES):
+        views.refresh(T.read_requests(spark, wh.requests_path))
 
 
 def store_statistics(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Store column statistics of the request table beside it, and return them as stored."""
-    found = S.table_statistics(T.read_requests(spark, wh.requests_path))
+    """Bring the column statistics beside the request table up to date, and return them as stored.
+
+    Only rows loaded since the last call are read in full."""
+    totals = SS.VersionedSummaries(spark, wh.statistics_totals_root, SS.COLUMN_STATISTICS)
+    totals.refresh_incremental(T.read_requests(spark, wh.requests_path))
+    found = totals.read("columns")
     T.write_statistics(found, wh.statistics_path)
     return spark.read.schema(found.schema).parquet(wh.statistics_path)
 
@@ -197,7 +210,7 @@ def full_load(
             counters = _counters_row(labelled)
             write_quarantine(labelled, wh, run.run_id, run.started_at.date())
             t2 = time.perf_counter()
-            inserted, stamp = T.insert_if_absent(Q.clean_rows(labelled), wh.requests_path, clock())
+            inserted, stamp = T.insert_if_absent(Q.clean_rows(labelled), wh.requests_path, clock(), key_buckets=wh.key_buckets)
             t3 = time.perf_counter()
         table_rows, wm = table_state(spark, wh.requests_path)
         run.finish("completed", counters["rows_in"], inserted, counters["rows_in"] - inserted, wm)
@@ -269,7 +282,7 @@ def batched_load(
                 F.coalesce(F.max("batch") + 1, F.lit(0)).alias("batches"),
                 F.count_if(F.col("disposition") != C.CLEAN).alias("rejected"),
             ).first()
-            inserted, _ = T.insert_if_absent(earliest_clean_per_key(labelled), wh.requests_path, clock())
+            inserted, _ = T.insert_if_absent(earliest_clean_per_key(labelled), wh.requests_path, clock(), key_buckets=wh.key_buckets)
         wm = table_watermark(spark, wh.requests_path)
         run.finish("completed", c["extracted"], inserted, c["extracted"] - inserted, wm)
     except Exception:
@@ -314,7 +327,7 @@ def incremental_load(
                 F.count_if(is_clean).alias("clean"),
                 F.count_if(is_clean & qualifies).alias("qualifying"),
             ).first()
-            inserted, _ = T.insert_if_absent(Q.clean_rows(labelled).where(qualifies), wh.requests_path, clock())
+            inserted, _ = T.insert_if_absent(Q.clean_rows(labelled).where(qualifies), wh.requests_path, clock(), key_buckets=wh.key_buckets)
         rows_in = counts["rows_in"]
         wm_after = _greatest(table_watermark(spark, wh.requests_path), w_before)
         run.finish("completed", rows_in, inserted, rows_in - inserted, wm_after)
@@ -350,7 +363,7 @@ def replay_incremental(
     table_max = table_watermark(spark, wh.requests_path)
     parsed = parse_records(with_row_id(feed), formats=formats)
     labelled = label_parsed(parsed, group_cols=("src_file",))
-    stored = T.read_requests(spark, wh.requests_path).select("unique_key").distinct().withColumn("_stored", F.lit(True))
+    stored = T.stored_keys(spark, wh.requests_path, wh.key_buckets).distinct().withColumn("_stored", F.lit(True))
     clean = Q.clean_rows(labelled).drop("disposition", "parse_error").join(stored, "unique_key", "left")
     files = feed.groupBy("src_file").agg(F.count(F.lit(1)).alias("n")).orderBy("src_file").collect()
     out = []
@@ -364,7 +377,8 @@ def replay_incremental(
             below = rows.where(~above).count()
             inserted, stamp = T.insert_if_absent(
                 rows.where(above & F.col("_stored").isNull()), wh.requests_path, clock(),
-                stored_keys=T.rows_loaded_since(spark, wh.requests_path, since).select("unique_key"),
+                known_keys=T.rows_loaded_since(spark, wh.requests_path, since).select("unique_key"),
+                key_buckets=wh.key_buckets,
             )
             since = min(since, stamp)
             if inserted:
@@ -398,7 +412,7 @@ def full_load_with_report(feed: DataFrame, wh: Warehouse, input_path: str,
     t_read = time.perf_counter()
     full_load(feed, wh, clock=clock, timings=info)
     t0 = time.perf_counter()
-    T.refresh_views(T.read_requests(spark, wh.requests_path), wh.views_root)
+    SS.refresh_views(T.read_requests(spark, wh.requests_path), wh.views_root)
     store_statistics(spark, wh)
     refresh_ms = int((time.perf_counter() - t0) * 1000)
     c = info["counters"]

@@ -38,18 +38,31 @@ def complaints_by_day_borough(requests: DataFrame) -> DataFrame:
     )
 
 
-def complaints_by_type_month(requests: DataFrame) -> DataFrame:
-    """Rows per creation month and complaint type, with mean hours to close over closed rows."""
+def type_month_totals(requests: DataFrame) -> DataFrame:
+    """Rows per creation month and complaint type, how many are closed, and their summed time to close."""
+    micros = _resolution_micros()
     return (
         requests.where(F.col("complaint_type").isNotNull())
         .groupBy(F.date_trunc("month", "created_at").alias("month"), "complaint_type")
         .agg(
             F.count(F.lit(1)).alias("complaint_count"),
-            _mean_hours(_resolution_micros()).alias("avg_resolution_hours"),
+            F.count(micros).alias("closed_count"),
+            F.sum(micros).alias("closed_micros"),
         )
     )
 
 
+def type_month_means(totals: DataFrame) -> DataFrame:
+    """Totals per month and type with the time to close as a mean in hours; NULL if none is closed."""
+    mean = F.try_divide(F.col("closed_micros").cast("double"), F.col("closed_count") * F.lit(_MICROS_PER_HOUR))
+    return totals.select("month", "complaint_type", "complaint_count", mean.alias("avg_resolution_hours"))
+
+
+def complaints_by_type_month(requests: DataFrame) -> DataFrame:
+    """Rows per creation month and complaint type, with mean hours to close over closed rows."""
+    return type_month_means(type_month_totals(requests))
+
+
 def complaints_by_borough(requests: DataFrame) -> DataFrame:
     """Rows per borough, NULL as its own group, largest first."""
     return (
@@ -175,10 +188,12 @@ def lookup_requests(
     complaint_type: str | None = None,
 ) -> DataFrame:
     """Requests created in [start, end), optionally of one borough and one type. The
-    predicates reach the Parquet scan, so row groups outside the range are skipped."""
-    cond = (F.col("created_at") >= F.lit(start).cast("timestamp")) & (
-        F.col("created_at") < F.lit(end).cast("timestamp")
-    )
+    predicates reach the Parquet scan, so row groups outside the range are skipped. Of a table
+    that is partitioned by creation year, only the folders of the range's years are opened."""
+    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    cond = (F.col("created_at") >= first) & (F.col("created_at") < last)
+    if "created_year" in requests.columns:
+        cond = cond & F.col("created_year").between(F.year(first), F.year(last))
     if borough is not None:
         cond = cond & (F.col("borough") == F.lit(borough))
     if complaint_type is not None:
@@ -217,50 +232,50 @@ def _as_text(c: Column, dtype: str) -> Column:
     return c.cast("string")
 
 
-def table_statistics(table: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact NULL count, exact min and max as text, and the approximate number of
-    distinct non-NULL values (HyperLogLog++, relative standard deviation `rsd`).
-
-    Counts and extremes come from one single-row aggregate. The distinct estimates come from
-    one sketch per column over a (column, value hash) stream: one sketch per group keeps the
-    aggregation buffer small enough for generated code, where nine sketches side by side in
-    one row would not be."""
-    dtypes = dict(table.dtypes)
-    aggs = []
+# Sketches of 2**14 registers are within 0.8 % of the exact distinct count (standard error).
+_SKETCH_BITS = 14
+
+
+def column_totals(table: DataFrame) -> DataFrame:
+    """One row: per column its NULL count, extremes and a sketch of its distinct values."""
+    parts = []
     for name in table.columns:
         c = F.col(name)
-        aggs += [
+        parts += [
             F.count_if(c.isNull()).alias(f"{name}__nulls"),
             F.min(c).alias(f"{name}__min"),
             F.max(c).alias(f"{name}__max"),
+            F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), _SKETCH_BITS).alias(f"{name}__distinct"),
         ]
-    one = table.agg(*aggs)
+    return table.agg(*parts)
+
+
+def merge_column_totals(column: str) -> Column:
+    """Aggregate that merges one column of several `column_totals` rows."""
+    merge = {"nulls": F.sum, "min": F.min, "max": F.max, "distinct": F.hll_union_agg}
+    return merge[column.rsplit("__", 1)[1]](column)
+
+
+def column_statistics(totals: DataFrame) -> DataFrame:
+    """`column_totals` as one row per column, with extremes as text."""
+    dtypes = dict(totals.dtypes)
     rows = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(f"{name}__nulls").alias("null_count"),
-            _as_text(F.col(f"{name}__min"), dtypes[name]).alias("min_value"),
-            _as_text(F.col(f"{name}__max"), dtypes[name]).alias("max_value"),
+            _as_text(F.col(f"{name}__min"), dtypes[f"{name}__min"]).alias("min_value"),
+            _as_text(F.col(f"{name}__max"), dtypes[f"{name}__max"]).alias("max_value"),
+            F.hll_sketch_estimate(f"{name}__distinct").cast("double").alias("distinct_estimate"),
         )
-        for name in table.columns
+        for name in [c.removesuffix("__nulls") for c in totals.columns if c.endswith("__nulls")]
     ]
-    extremes = one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
-    hashed = F.array(*[
-        F.struct(F.lit(name).alias("column_name"),
-                 F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias("h"))
-        for name in table.columns
-    ])
-    distinct = (
-        table.select(F.explode(hashed).alias("s"))
-        .select("s.*")
-        .groupBy("column_name")
-        .agg(F.approx_count_distinct("h", rsd).cast("double").alias("distinct_estimate"))
-    )
-    # Both sides hold one row per column of the table.
-    return extremes.join(F.broadcast(distinct), "column_name", "left").select(
-        "column_name", "null_count", "min_value", "max_value",
-        F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"),
-    )
+    return totals.select(F.inline(F.array(*rows)))
+
+
+def table_statistics(table: DataFrame) -> DataFrame:
+    """Per column: exact NULL count, exact min and max as text, and the approximate number of
+    distinct non-NULL values."""
+    return column_statistics(column_totals(table))
 
 
 # Reference SQL (DuckDB dialect) over a `service_requests` view, stating each summary

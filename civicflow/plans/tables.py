@@ -1,4 +1,4 @@
-"""Writing the stored request table and its stored summaries.
+"""Writing the stored request table.
 
 The request table is a Parquet folder keyed by unique_key. Parquet has no key constraint,
 so every write is an anti-join against the stored keys followed by an append: the stored
@@ -9,22 +9,15 @@ writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
-import time
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
-from civicflow.plans import summaries as S
 from civicflow.plans.staging import staged
 
-SUMMARIES = {
-    C.DAY_BOROUGH_VIEW: S.complaints_by_day_borough,
-    C.TYPE_MONTH_VIEW: S.complaints_by_type_month,
-}
-
-
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -37,31 +30,68 @@ def typed_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in C.REQUEST_SCHEMA.fields])
 
 
+def _bucketed_table(spark: SparkSession, path: str, key_buckets: int) -> str:
+    """Name by which this session knows the bucketed request table at `path`."""
+    name = f"requests_{hashlib.sha256(path.encode()).hexdigest()[:16]}_{key_buckets}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in C.STORED_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY (unique_key) INTO {int(key_buckets)} BUCKETS LOCATION '{path}'"
+    )
+    # Other sessions may have appended since.
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def create_table(spark: SparkSession, table_path: str, key_buckets: int | None = None) -> None:
+    """Create the request table, empty, where it doesn't exist. An existing one keeps its rows."""
+    nothing = spark.createDataFrame([], C.STORED_SCHEMA)
+    if key_buckets is None:
+        nothing.write.mode("ignore").parquet(table_path)
+    else:
+        # Makes the folder only: a file outside the buckets would make the table unreadable by bucket.
+        nothing.write.insertInto(_bucketed_table(spark, table_path, key_buckets))
+
+
+def stored_keys(spark: SparkSession, table_path: str, key_buckets: int | None = None) -> DataFrame:
+    """The table's unique_key column. With buckets, a join on it leaves the stored keys where they are."""
+    if key_buckets is None:
+        return read_requests(spark, table_path).select("unique_key")
+    return spark.table(_bucketed_table(spark, table_path, key_buckets)).select("unique_key")
+
+
+def absent_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`rows` as typed request columns, without those whose key is among `keys`."""
+    return typed_columns(rows).join(keys, "unique_key", "left_anti")
+
+
 def insert_if_absent(
     rows: DataFrame,
     table_path: str,
     ingested_at: dt.datetime | None = None,
-    stored_keys: DataFrame | None = None,
+    known_keys: DataFrame | None = None,
+    key_buckets: int | None = None,
 ) -> tuple[int, dt.datetime]:
     """Append `rows` (typed request columns, distinct keys) whose key is not stored.
 
-    `stored_keys` (unique_key) replaces the table's keys where the caller knows that no other
-    stored key can match. Returns the number appended and the load stamp written into
-    `ingested_at`, which is the same for every row of this write, so the appended rows can be
-    read back by it.
+    `known_keys` (unique_key) replaces the table's keys where the caller knows that no other
+    stored key can match. `key_buckets` must be the same for every write to one table. Returns the
+    number appended and the load stamp written into `ingested_at`, which is the same for every row
+    of this write, so the appended rows can be read back by it.
     """
     spark = rows.sparkSession
     stamp = ingested_at or utc_now()
-    if stored_keys is None:
-        stored_keys = read_requests(spark, table_path).select("unique_key")
-    new = typed_columns(rows).join(stored_keys, "unique_key", "left_anti")
+    keys = stored_keys(spark, table_path, key_buckets) if known_keys is None else known_keys
     obs = Observation(f"inserted_{uuid.uuid4().hex}")
-    (
-        new.withColumn("ingested_at", F.lit(stamp).cast("timestamp"))
-        .observe(obs, F.count(F.lit(1)).alias("n"))
-        .write.mode("append")
-        .parquet(table_path)
-    )
+    new = absent_rows(rows, keys).withColumn("ingested_at", F.lit(stamp).cast("timestamp"))
+    if key_buckets is not None:
+        # One file per bucket and load.
+        new = new.repartition(key_buckets, "unique_key")
+    new = new.select(*C.STORED_SCHEMA.names).observe(obs, F.count(F.lit(1)).alias("n"))
+    if key_buckets is None:
+        new.write.mode("append").parquet(table_path)
+    else:
+        new.write.insertInto(_bucketed_table(spark, table_path, key_buckets))
     return int(obs.get["n"]), stamp
 
 
@@ -98,6 +128,7 @@ def constraint_checked_write(
     table_path: str,
     rejects_path: str,
     ingested_at: dt.datetime | None = None,
+    key_buckets: int | None = None,
 ) -> DataFrame:
     """Write rows that keep the table's constraints and whose key is new.
 
@@ -105,7 +136,7 @@ def constraint_checked_write(
     their key is stored. `rows` have distinct keys. Returns written, skipped_constraint,
     skipped_present."""
     spark = rows.sparkSession
-    stored = read_requests(spark, table_path).select("unique_key", F.lit(True).alias("_stored"))
+    stored = stored_keys(spark, table_path, key_buckets).select("unique_key", F.lit(True).alias("_stored"))
     reason = F.coalesce(constraint_violation(), F.when(F.col("_stored"), F.lit(ALREADY_STORED)))
     # Judged once, before the table changes.
     with staged(rows.join(stored, "unique_key", "left").withColumn("reason", reason).drop("_stored")) as judged:
@@ -114,7 +145,7 @@ def constraint_checked_write(
         counts = judged.agg(
             F.count_if(F.col("reason") == ALREADY_STORED).alias("present"), F.count("reason").alias("skipped")
         ).first()
-        written, _ = insert_if_absent(judged.where("reason is null"), table_path, ingested_at)
+        written, _ = insert_if_absent(judged.where("reason is null"), table_path, ingested_at, key_buckets=key_buckets)
     return spark.createDataFrame(
         [(written, counts["skipped"] - counts["present"], counts["present"])],
         "written bigint, skipped_constraint bigint, skipped_present bigint",
@@ -150,121 +181,6 @@ def write_statistics(stats: DataFrame, path: str) -> None:
     stats.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-# Stored summaries ----------------------------------------------------------------------
-
-
-def refresh_views(requests: DataFrame, views_root: str) -> DataFrame:
-    """Recompute both summaries from the whole table and make them the current versions."""
-    return VersionedSummaries(requests.sparkSession, views_root).refresh(requests)
-
-
-def read_view(spark: SparkSession, views_root: str, name: str) -> DataFrame:
-    """The current version of a stored summary."""
-    return VersionedSummaries(spark, views_root).read(name)
-
-
-class VersionedSummaries:
-    """Summaries stored as immutable versions, switched for readers in one step.
-
-    Each refresh writes a complete new version folder beside the old ones, then appends one
-    row (summary, version folder) to a small pointer log. Readers resolve the newest pointer
-    and read only that folder, so they see either the complete old or the complete new
-    contents; a failed refresh leaves no pointer and the old version stays current. Old
-    versions are kept for readers that still hold them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.pointer_path = f"{root}/_pointers"
-
-    def _pointers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.pointer_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def current_path(self, name: str) -> str | None:
-        p = self._pointers()
-        if p is None:
-            return None
-        row = p.where(F.col("view_name") == name).agg(F.max_by("path", "seq").alias("path")).first()
-        return row["path"] if row else None
-
-    def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
-            raise FileNotFoundError(f"summary {name!r} has never been refreshed")
-        return self.spark.read.parquet(path)
-
-    def publish(self, name: str, contents: DataFrame) -> str:
-        seq = time.time_ns()
-        path = f"{self.root}/{name}/v{seq}_{uuid.uuid4().hex[:8]}"
-        contents.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(name, path, seq)], "view_name string, path string, seq bigint") \
-            .coalesce(1).write.mode("append").parquet(self.pointer_path)
-        return path
-
-    def refresh(self, requests: DataFrame) -> DataFrame:
-        counts = []
-        for name, fn in SUMMARIES.items():
-            path = self.publish(name, fn(requests))
-            counts.append((name, self.spark.read.parquet(path).count()))
-        return self.spark.createDataFrame(counts, "view_name string, row_count bigint")
-
-    def refresh_incremental(self, requests: DataFrame, appended: DataFrame,
-                            report: bool = True) -> DataFrame | None:
-        """Recompute only the summary groups that appended rows touch; keep the rest.
-
-        Touched groups are the distinct (date, borough) and (month, type) keys of the appended
-        rows; the table is semi-joined with them so only their requests are re-aggregated,
-        and the untouched stored rows are carried over with an anti-join.
-        """
-        counts = []
-        span = appended.agg(
-            F.min(F.date_trunc("month", "created_at")).alias("lo"),
-            F.max(F.date_trunc("month", "created_at")).alias("hi"),
-        ).first()
-        if span["lo"] is None:
-            requests = requests.limit(0)
-        else:
-            # Only the touched months are read; on a time-clustered table the Parquet
-            # min/max statistics skip every other row group.
-            lo = F.lit(span["lo"]).cast("timestamp")
-            hi = F.add_months(F.lit(span["hi"]).cast("timestamp"), 1).cast("timestamp")
-            requests = requests.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
-        for name, fn in SUMMARIES.items():
-            keys = _group_keys(name)
-            touched = fn(appended).select(*keys).distinct()
-            old = self.read(name)
-            affected = _group_frame(name, requests).join(touched, keys, "left_semi")
-            fresh = fn(affected.drop(_derived_key(name)))
-            kept = old.join(touched, keys, "left_anti")
-            path = self.publish(name, kept.unionByName(fresh))
-            if report:
-                counts.append((name, self.spark.read.parquet(path).count(), fresh.count()))
-        if not report:
-            return None
-        return self.spark.createDataFrame(counts, "view_name string, row_count bigint, rewritten bigint")
-
-
-def _group_keys(name: str) -> list[str]:
-    return ["complaint_date", "borough"] if name == C.DAY_BOROUGH_VIEW else ["month", "complaint_type"]
-
-
-def _group_frame(name: str, requests: DataFrame) -> DataFrame:
-    """Requests with their summary's derived group column (date or month) attached."""
-    if name == C.DAY_BOROUGH_VIEW:
-        return requests.withColumn("complaint_date", F.to_date("created_at"))
-    return requests.withColumn("month", F.date_trunc("month", "created_at"))
-
-
-def _derived_key(name: str) -> str:
-    return "complaint_date" if name == C.DAY_BOROUGH_VIEW else "month"
-
-
 def jdbc_insert_new(
     rows: DataFrame,
     url: str,

@@ -6,7 +6,7 @@ stream source only reports that something arrived.
 
 Each file is labelled on its own; its rejected records go to the quarantine, its clean records with a
 new key are inserted (of one key in several files, the first in path order), and both stored summaries
-are updated for the groups they touch.
+take in the new rows.
 
 Before a group of files is loaded, the log names them and the time stamp that their rows will carry. If
 the load breaks off, the next one takes the same files with the same stamp. It can tell the rows that are
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from civicflow.plans import quality as Q
 from civicflow.plans import tables as T
 from civicflow.plans.loads import Warehouse, init_tables
 from civicflow.plans.staging import staged
+from civicflow.plans.stored_summaries import VersionedSummaries
 from civicflow.session import configure
 from civicflow.sources.csv_files import _base_path, as_feed, csv_scan, relative_name
 
@@ -49,9 +50,13 @@ class FileStreamLoad:
     wh: Warehouse
     formats: tuple[str, ...] = C.TIMESTAMP_FORMATS
     clock: Callable[[], dt.datetime] = T.utc_now
+    _summaries: VersionedSummaries | None = field(default=None, init=False, repr=False)
 
-    def summaries(self, spark: SparkSession) -> T.VersionedSummaries:
-        return T.VersionedSummaries(spark, self.wh.views_root)
+    def summaries(self, spark: SparkSession) -> VersionedSummaries:
+        """The warehouse's summaries; always the same object, which removes the versions it replaced."""
+        if self._summaries is None:
+            self._summaries = VersionedSummaries(spark, self.wh.views_root)
+        return self._summaries
 
     def initialise(self, spark: SparkSession) -> None:
         """Create the warehouse's tables, both summaries and the progress log, where they don't exist."""
@@ -118,8 +123,8 @@ class FileStreamLoad:
             mine = F.col("ingested_at") == F.lit(loaded_at).cast("timestamp")
             of_others = table.where(~mine).select("unique_key")
             with staged(marked.where("_keep").join(of_others, "unique_key", "left_anti")) as new:
-                T.insert_if_absent(new, self.wh.requests_path, loaded_at, stored_keys=table.where(mine).select("unique_key"))
-                self.summaries(spark).refresh_incremental(T.read_requests(spark, self.wh.requests_path), new, report=False)
+                T.insert_if_absent(new, self.wh.requests_path, loaded_at, table.where(mine).select("unique_key"), self.wh.key_buckets)
+                self.summaries(spark).refresh_incremental(T.read_requests(spark, self.wh.requests_path))
                 self._finish(spark, files, stamp, labelled, new)
 
     def _finish(self, spark: SparkSession, files: list, stamp: int, labelled: DataFrame, new: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from civicflow import contract as C
 from civicflow.plans import loads
+from civicflow.plans import stored_summaries as SS
 from civicflow.plans import tables as T
 from civicflow.sources.csv_files import csv_scan, malformed_rows
 
@@ -21,21 +22,21 @@ def test_first_load_creates_tables_and_repeats_change_nothing(spark, scratch):
     wh = loads.Warehouse(f"{scratch}/wh")
     loads.init_tables(spark, wh)
     loads.full_load(feed(spark), wh)
-    T.refresh_views(T.read_requests(spark, wh.requests_path), wh.views_root)
-    before = T.read_view(spark, wh.views_root, C.TYPE_MONTH_VIEW).collect()
+    SS.refresh_views(T.read_requests(spark, wh.requests_path), wh.views_root)
+    before = SS.read_view(spark, wh.views_root, C.TYPE_MONTH_VIEW).collect()
     loads.init_tables(spark, wh)
     assert T.read_requests(spark, wh.requests_path).count() == 1
-    assert T.read_view(spark, wh.views_root, C.TYPE_MONTH_VIEW).collect() == before
+    assert SS.read_view(spark, wh.views_root, C.TYPE_MONTH_VIEW).collect() == before
     assert len(before) == 1
 
 
 def test_refresh_keeps_published_versions_readable(spark, scratch):
     wh = loads.Warehouse(f"{scratch}/wh")
     loads.init_tables(spark, wh)
-    versions = T.VersionedSummaries(spark, wh.views_root)
+    versions = SS.VersionedSummaries(spark, wh.views_root)
     old = versions.current_path(C.TYPE_MONTH_VIEW)
     loads.full_load(feed(spark), wh)
-    T.refresh_views(T.read_requests(spark, wh.requests_path), wh.views_root)
+    SS.refresh_views(T.read_requests(spark, wh.requests_path), wh.views_root)
     assert versions.read(C.TYPE_MONTH_VIEW).count() == 1
     assert spark.read.parquet(old).count() == 0
 

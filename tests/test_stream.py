@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from civicflow import contract as C
 from civicflow.plans import loads
 from civicflow.plans import summaries as S
 from civicflow.plans import tables as T
@@ -108,7 +109,7 @@ def test_a_load_that_broke_off_is_counted_once(spark, monkeypatch):
     assert stream_quarantine(spark, wh).count() == 4
     table = T.read_requests(spark, wh.requests_path)
     assert sorted(r["unique_key"] for r in table.collect()) == [1, 10, 12]
-    for name, fn in T.SUMMARIES.items():
+    for name, fn in ((C.DAY_BOROUGH_VIEW, S.complaints_by_day_borough), (C.TYPE_MONTH_VIEW, S.complaints_by_type_month)):
         assert sorted(FileStreamLoad(wh).summaries(spark).read(name).collect()) == sorted(fn(table).collect())
 
 
