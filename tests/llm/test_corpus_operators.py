@@ -1,6 +1,7 @@
 """Corpus operators against plain Python, on small made-up rows with nulls, blanks and repeats."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -213,6 +214,28 @@ def test_short_repeated_blocks_go_whole(spark):
     assert out[201]["text"] == "-\n-\nlast" and out[None]["text"] == ""
 
 
+def test_repeated_lines_against_a_plain_walk(spark):
+    """Made-up texts of few different lines, so that blocks repeat, overlap and touch in many ways."""
+    draw = random.Random(5)
+    rows = [(i, "".join(f"line {draw.randrange(12)}\n" for _ in range(draw.randrange(9))) + draw.choice(["", "line 3", "é"])) for i in range(150)]
+    rows += [(i, t) for i, t in rows[:20]] + [(200 + i, t) for i, t in rows[:20]] + [(None, rows[3][1]), (400, None)]
+    first, expected = {}, {}
+    for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0)):
+        lines = (text or "").splitlines(keepends=True)
+        gone = set()
+        for at in range(len(lines) - 1):
+            place = first.setdefault((lines[at], lines[at + 1].rstrip("\n")), (i, text, at))
+            if place != (i, text, at):
+                gone |= {at, at + 1} - ({place[2], place[2] + 1} if place[:2] == (i, text) else set())
+        expected[i, text] = ("".join(x for n, x in enumerate(lines) if n not in gone), len(lines), len(gone)) if text is not None else (None, 0, 0)
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    before = {i: t for i, t in rows}
+    out = remove_repeated_lines(table, "doc_id", "text").collect()
+    assert len(out) == len(rows)
+    for r in out:
+        assert (r["text"], r["n_lines"], r["n_removed"]) == expected[r["id"], before[r["id"]]]
+
+
 def test_sharding_is_even_and_stable(docs):
     table = lookup_table(["a", "b", "c"], 101)
     assert sorted(table.count(i) for i in range(3)) == [33, 34, 34]
