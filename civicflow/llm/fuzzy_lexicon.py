@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 _END = ""
 
 
@@ -43,18 +45,19 @@ class LevenshteinAutomaton:
 class FuzzyLexicon:
     """Terms and stems with a weight each.
 
-    A word matches a term itself, a stem that it begins with, or, a term of at least
-    ``fuzzy_from`` letters at one edit's distance. ``exact_only`` terms have no misspellings.
+    A word matches a term itself, a stem that it begins with, or, a term of at least ``fuzzy_from``
+    letters at one edit's distance. ``ordinary`` words misspell nothing. The more of them resemble a
+    term, the less its misspellings weigh, because the next word like it is the likelier ordinary too.
     """
 
-    def __init__(self, terms: dict[str, float], stems: dict[str, float], exact_only: frozenset[str] = frozenset(), fuzzy_from: int = 5):
+    def __init__(self, terms: dict[str, float], stems: dict[str, float], ordinary: frozenset[str] = frozenset(), fuzzy_from: int = 5):
         self.terms, self.stems, self.fuzzy_from = terms, stems, fuzzy_from
         self.stem_sizes = sorted({len(s) for s in stems})
         self.trie: dict = {}
         self.heads: set[str] = set()
         self.tails: set[str] = set()
         for term in terms:
-            if len(term) >= fuzzy_from and term not in exact_only:
+            if len(term) >= fuzzy_from:
                 node = self.trie
                 for letter in term:
                     node = node.setdefault(letter, {})
@@ -64,6 +67,8 @@ class FuzzyLexicon:
                 self.tails.add(term[len(term) // 2 :])
         self.head_sizes = sorted({len(h) for h in self.heads})
         self.tail_sizes = sorted({len(t) for t in self.tails})
+        self.ordinary = ordinary
+        self.resembled = Counter(self.misspelled(word) for word in ordinary)
 
     def misspelled(self, word: str) -> str | None:
         """The term that ``word`` misspells by one letter, the first in order if there are several."""
@@ -83,12 +88,13 @@ class FuzzyLexicon:
                     stack.append((below, after))
         return min(found, default=None)
 
-    def weight(self, word: str, misspelling: float = 0.6) -> float:
-        """The weight of the word's term or stem, less for a misspelling, 0 for any other word."""
+    def weight(self, word: str) -> float:
+        """The weight of the word's term or stem, 0 for any other word."""
         if (exact := self.terms.get(word)) is not None:
             return exact
-        for n in self.stem_sizes:
-            if (stem := self.stems.get(word[:n])) is not None:
-                return stem
-        term = self.misspelled(word)
-        return misspelling * self.terms[term] if term else 0.0
+        return next((self.stems[word[:n]] for n in self.stem_sizes if word[:n] in self.stems), 0.0)
+
+    def misspelling_weight(self, word: str, share: float = 0.6) -> float:
+        """The weight of a word that misspells a term, 0 for any other word."""
+        term = None if word in self.ordinary else self.misspelled(word)
+        return share * self.terms[term] / (1 + self.resembled[term]) if term else 0.0

@@ -2,7 +2,8 @@
 
 The lexicon is learned: words and word beginnings that labelled toxic texts hold far more often than
 others. Each occurrence adds the logarithm of that ratio. Around it, a window of words tells quotation
-from abuse: words within quotation marks take weight away, more terms add to it.
+from abuse: words within quotation marks take weight away, more terms add to it. Of misspelled terms only
+the weightiest counts: a text in an unknown language may hold many words that resemble some term.
 """
 
 from __future__ import annotations
@@ -40,21 +41,25 @@ class ToxicityModel:
     """A lexicon and the log-odds of a toxic text before anything is read."""
 
     def __init__(self, lexicon: FuzzyLexicon, prior: float):
-        self.lexicon, self.prior, self._weights = lexicon, prior, {}
+        self.lexicon, self.prior, self._weights, self._misspelled = lexicon, prior, {}, set()
 
     def __getstate__(self):
-        return {"lexicon": self.lexicon, "prior": self.prior, "_weights": {}}
+        return {"lexicon": self.lexicon, "prior": self.prior, "_weights": {}, "_misspelled": set()}
 
     def _weight(self, word: str) -> float:
         if len(self._weights) >= _CACHED_WORDS:
             self._weights.clear()
-        self._weights[word] = weight = self.lexicon.weight(word)
+            self._misspelled.clear()
+        weight = self.lexicon.weight(word)
+        if not weight and (weight := self.lexicon.misspelling_weight(word)):
+            self._misspelled.add(word)
+        self._weights[word] = weight
         return weight
 
     def score(self, text: str | None) -> float:
         """Chance that the text is toxic; the prior's alone if it holds no term."""
         text = (text or "").lower()
-        known, evidence = self._weights, 0.0
+        known, evidence, misspelled = self._weights, 0.0, 0.0
         words = _WORD.findall(text)
         distinct = set(words)
         if any([known[w] if w in known else self._weight(w) for w in distinct]):
@@ -65,12 +70,16 @@ class ToxicityModel:
                     at += 1
                 quoted.append(at < len(quotes) and quotes[at][0] <= start)
             weights = [known[w] if w in known else self._weight(w) for w in words]
+            guess = [w in self._misspelled for w in words]
             for i in (i for i, w in enumerate(weights) if w):
                 window = range(max(0, i - WINDOW), min(len(words), i + WINDOW + 1))
-                others = sum(1 for j in window if weights[j] and j != i and not quoted[j])
+                others = sum(1 for j in window if weights[j] and j != i and not quoted[j] and not guess[j])
                 context = QUOTED if quoted[i] else 1 + 0.1 * others
-                evidence = max(evidence, weights[i] * context) if quoted[i] else evidence + weights[i] * context
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.prior + evidence))))
+                if guess[i]:
+                    misspelled = max(misspelled, weights[i] * context)
+                else:
+                    evidence = max(evidence, weights[i] * context) if quoted[i] else evidence + weights[i] * context
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.prior + evidence + misspelled))))
 
 
 def _hash_with(seed: int):
@@ -118,14 +127,14 @@ def fit_toxicity(
     )
     lexicon = FuzzyLexicon({r["word"]: r["weight"] for r in terms.collect()}, {r["word"]: r["weight"] for r in stems.collect()})
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {lexicon.misspelled(w) for w in batch.column("word").to_pylist() if w not in lexicon.terms} - {None}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+            found = [w for w in batch.column("word").to_pylist() if not lexicon.weight(w) and lexicon.misspelled(w)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["word"])
 
-    # A term that ordinary words resemble is only itself.
-    crowded = table.where("clean > 0").select("word").mapInArrow(neighbours, "word string").distinct().collect()
-    lexicon = FuzzyLexicon(lexicon.terms, lexicon.stems, frozenset(r["word"] for r in crowded))
+    # Words of other texts that look like a term: a small part of the sample's words.
+    ordinary = table.where("clean > 0").select("word").mapInArrow(resembling, "word string").collect()
+    lexicon = FuzzyLexicon(lexicon.terms, lexicon.stems, frozenset(r["word"] for r in ordinary))
     return ToxicityModel(lexicon, math.log((n_toxic + 1) / (n_clean + 1)))
 
 

@@ -19,7 +19,7 @@ from civicflow.llm.quality import score_quality
 from civicflow.llm.repeated_spans import remove_repeats
 from civicflow.llm.sharding import assign_shards, lookup_table
 from civicflow.llm.suffix_sort import blind_trie_sort, common_prefix
-from civicflow.llm.toxicity import fit_toxicity, score_toxicity
+from civicflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from civicflow.llm.web_archive import normalise_archives, read_archives, write_archives
 
 SCHEMA = "doc_id long, text string, slot string, leaks string"
@@ -265,8 +265,8 @@ def test_misspelled_terms_match_once_edited():
     lexicon = FuzzyLexicon({"rotten": 2.0, "bad": 1.0}, {"grim": 3.0})
     for word in ("rottten", "roten", "rotton", "xrotten", "rotte"):
         assert lexicon.misspelled(word) == "rotten", word
-    assert lexicon.misspelled("rotn") is None and lexicon.weight("bat") == 0
-    assert lexicon.weight("grimly") == 3.0 and lexicon.weight("roten") == pytest.approx(1.2)
+    assert lexicon.misspelled("rotn") is None and lexicon.weight("bat") == lexicon.misspelling_weight("bat") == 0
+    assert lexicon.weight("grimly") == 3.0 and lexicon.misspelling_weight("roten") == pytest.approx(1.2)
 
 
 def test_toxicity_and_quality_learn(spark):
@@ -284,6 +284,18 @@ def test_toxicity_and_quality_learn(spark):
     assert quality.where("score between 0 and 1").count() == len(rows)
 
 
+def test_misspelled_terms_weigh_less_the_more_words_resemble_them():
+    # Made-up terms.
+    lexicon = FuzzyLexicon({"zorgle": 6.0, "blimfy": 6.0}, {"krax": 5.0}, frozenset(["zorple", "torgle"]))
+    assert [lexicon.weight(w) for w in ("zorgle", "kraxes", "zorgla", "fine")] == [6.0, 5.0, 0.0, 0.0]
+    assert lexicon.misspelling_weight("blimfi") == pytest.approx(3.6)
+    assert lexicon.misspelling_weight("zorgla") == pytest.approx(1.2)
+    assert lexicon.misspelling_weight("zorple") == lexicon.misspelling_weight("fine") == 0
+    model = ToxicityModel(lexicon, -2.0)
+    assert model.score("you blimfi") > 0.5 > model.score("you zorgla") > model.score("you zorple")
+    assert model.score("zorgla zorgli zorglu") == model.score("zorgla")
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c/\r\nX: y", None), (4, "http://d/", ""), (5, "u", "a\r\n\r\nWARC/1.1\r\n\r\n")]
     write_archives(spark.createDataFrame(pages, "id long, url string, html string"), "id", "url", "html", f"{scratch}/s")
