@@ -106,14 +106,16 @@ class Ledger:
         return (row["m"] or 0) + 1
 
     def append(self, **values) -> dict:
-        row = {c: values.get(c) for c in _LEDGER_COLS}
-        row["id"] = self.next_id()
-        for c in ("rows_processed", "rows_inserted", "rows_skipped"):
-            row[c] = int(row[c] or 0)
-        self.spark.createDataFrame([row], C.LEDGER_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
-        return row
+        return self.append_all([values])[0]
+
+    def append_all(self, runs: list[dict]) -> list[dict]:
+        """Append one row per entry of `runs`, in this order and in one write."""
+        rows = [{c: values.get(c) for c in _LEDGER_COLS} | {"id": i} for i, values in enumerate(runs, self.next_id())]
+        for row in rows:
+            for c in ("rows_processed", "rows_inserted", "rows_skipped"):
+                row[c] = int(row[c] or 0)
+        self.spark.createDataFrame(rows, C.LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        return rows
 
     def watermark(self) -> tuple[dt.datetime | None, int | None]:
         return completed_watermark(self.read())

@@ -342,6 +342,9 @@ def incremental_load(
     )
 
 
+_MARKS = "src_file string, run int, started_at timestamp, before struct<created_at:timestamp,unique_key:bigint>"
+
+
 def replay_incremental(
     feed: DataFrame,
     wh: Warehouse,
@@ -350,45 +353,68 @@ def replay_incremental(
 ) -> DataFrame:
     """Replay the feed as nightly incremental runs, one per delivered file in path order.
 
-    All files are labelled in one distributed pass (duplicates counted within each file),
-    matched once with the stored keys, and staged by file. Each run then reads only its own
-    file's clean rows, compares them with the running watermark, and inserts new keys; only
-    keys added since the replay began are left to match. The watermark after a run is the
-    greatest pair in the table.
+    The result is that of one run after another: each starts from the table and watermark that the
+    one before it left, and the watermark after a run is the greatest pair in the table. All runs are
+    worked out together, however. Files are labelled in one pass (duplicates counted within each file)
+    and matched once with the stored keys. What a run inserts depends only on the watermarks of
+    earlier runs, so all watermarks are guessed and computed anew from the rows they let in until they
+    stay the same. Every pass settles at least one more run; two or three settle all, unless files
+    deliver old requests again with a newer creation time.
+
+    Each run has a load stamp of its own, a microsecond after the one before.
     """
     spark = configure(feed.sparkSession)
     create_tables(spark, wh)
     ledger = Ledger(spark, wh.ledger_path)
     w = ledger.watermark()
-    table_max = table_watermark(spark, wh.requests_path)
+    table_max = _greatest(table_watermark(spark, wh.requests_path), w)
     parsed = parse_records(with_row_id(feed), formats=formats)
     labelled = label_parsed(parsed, group_cols=("src_file",))
     stored = T.stored_keys(spark, wh.requests_path, wh.key_buckets).distinct().withColumn("_stored", F.lit(True))
     clean = Q.clean_rows(labelled).drop("disposition", "parse_error").join(stored, "unique_key", "left")
+    # One short row per file.
     files = feed.groupBy("src_file").agg(F.count(F.lit(1)).alias("n")).orderBy("src_file").collect()
-    out = []
-    since = clock()
-    with staged(clean, "src_file") as clean_rows:
-        for f in files:
-            run_id = str(uuid.uuid4())
-            started = clock()
-            rows = clean_rows.where(F.col("src_file").eqNullSafe(F.lit(f["src_file"])))
-            above = F.lit(True) if w[0] is None else _above(w[0], w[1])
-            below = rows.where(~above).count()
-            inserted, stamp = T.insert_if_absent(
-                rows.where(above & F.col("_stored").isNull()), wh.requests_path, clock(),
-                known_keys=T.rows_loaded_since(spark, wh.requests_path, since).select("unique_key"),
-                key_buckets=wh.key_buckets,
-            )
-            since = min(since, stamp)
-            if inserted:
-                added = S.high_watermark(T.rows_loaded_at(spark, wh.requests_path, stamp)).first()
-                table_max = _greatest(table_max, (added["last_created_at"], added["last_unique_key"]))
-            w = _greatest(table_max, w)
-            ledger.append(run_id=run_id, run_mode="incremental", started_at=started, completed_at=clock(),
-                          status="completed", rows_processed=f["n"], rows_inserted=inserted,
-                          rows_skipped=f["n"] - inserted, last_created_at=w[0], last_unique_key=w[1])
-            out.append((f["src_file"], below, inserted, w[0], w[1]))
+    started = clock()
+    stamps = [started + dt.timedelta(microseconds=i) for i in range(len(files))]
+    pair = F.struct("created_at", "unique_key")
+    is_above = F.coalesce(pair > F.col("before"), F.lit(True))
+
+    with staged(clean) as clean_rows:
+
+        def compared(marks: list[tuple]) -> DataFrame:
+            """The clean rows with their run, its start and the watermark before it."""
+            runs = [(f["src_file"], i, stamps[i], None if m[0] is None else m) for i, (f, m) in enumerate(zip(files, marks))]
+            return clean_rows.join(F.broadcast(spark.createDataFrame(runs, _MARKS)), "src_file")
+
+        marks, settled = [w] + [table_max] * (len(files) - 1), False
+        while not settled:
+            fresh = compared(marks).where(is_above & F.col("_stored").isNull())
+            inserted = fresh.groupBy("unique_key").agg(F.min(F.struct("run", "created_at")).alias("_first")).select("_first.*", "unique_key")
+            added = {r["run"]: r for r in inserted.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.max(pair).alias("top")).collect()}
+            after, top = [], table_max
+            for i in range(len(files)):
+                top = _greatest(top, tuple(added[i]["top"])) if i in added else top
+                after.append(top)
+            settled = marks[1:] == after[:-1]
+            marks = [w, *after[:-1]]
+
+        rows = compared(marks)
+        below = {r["run"]: r["n"] for r in rows.where(~is_above).groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
+        firsts = first_in_group(rows.where(is_above & F.col("_stored").isNull()), ["unique_key"], ["run", ROW_ID], "_keep")
+        # Stored keys are matched already.
+        T.insert_if_absent(
+            firsts.where("_keep"), wh.requests_path, started, known_keys=spark.createDataFrame([], "unique_key long"),
+            key_buckets=wh.key_buckets, stamps=F.col("started_at"),
+        )
+    out, runs = [], []
+    for i, (f, mark) in enumerate(zip(files, after)):
+        n = added[i]["n"] if i in added else 0
+        out.append((f["src_file"], below.get(i, 0), n, *mark))
+        runs.append(dict(
+            run_id=str(uuid.uuid4()), run_mode="incremental", started_at=stamps[i], completed_at=stamps[i], status="completed",
+            rows_processed=f["n"], rows_inserted=n, rows_skipped=f["n"] - n, last_created_at=mark[0], last_unique_key=mark[1],
+        ))
+    ledger.append_all(runs)
     return spark.createDataFrame(
         out, "src_file string, below_watermark bigint, inserted bigint, wm_created_at timestamp, wm_key bigint"
     )

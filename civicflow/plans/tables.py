@@ -12,7 +12,7 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
@@ -26,8 +26,8 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(C.STORED_SCHEMA).parquet(path)
 
 
-def typed_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in C.REQUEST_SCHEMA.fields])
+def typed_columns(df: DataFrame, *more: str) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in C.REQUEST_SCHEMA.fields], *more)
 
 
 def _bucketed_table(spark: SparkSession, path: str, key_buckets: int) -> str:
@@ -60,9 +60,9 @@ def stored_keys(spark: SparkSession, table_path: str, key_buckets: int | None =
     return spark.table(_bucketed_table(spark, table_path, key_buckets)).select("unique_key")
 
 
-def absent_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """`rows` as typed request columns, without those whose key is among `keys`."""
-    return typed_columns(rows).join(keys, "unique_key", "left_anti")
+def absent_rows(rows: DataFrame, keys: DataFrame, *more: str) -> DataFrame:
+    """`rows` as typed request columns (and `more`), without those whose key is among `keys`."""
+    return typed_columns(rows, *more).join(keys, "unique_key", "left_anti")
 
 
 def insert_if_absent(
@@ -71,19 +71,22 @@ def insert_if_absent(
     ingested_at: dt.datetime | None = None,
     known_keys: DataFrame | None = None,
     key_buckets: int | None = None,
+    stamps: Column | None = None,
 ) -> tuple[int, dt.datetime]:
     """Append `rows` (typed request columns, distinct keys) whose key is not stored.
 
     `known_keys` (unique_key) replaces the table's keys where the caller knows that no other
     stored key can match. `key_buckets` must be the same for every write to one table. Returns the
     number appended and the load stamp written into `ingested_at`, which is the same for every row
-    of this write, so the appended rows can be read back by it.
+    of this write, so the appended rows can be read back by it. `stamps`, a timestamp computed from
+    `rows`, replaces it where rows of several loads are written at once.
     """
     spark = rows.sparkSession
     stamp = ingested_at or utc_now()
     keys = stored_keys(spark, table_path, key_buckets) if known_keys is None else known_keys
     obs = Observation(f"inserted_{uuid.uuid4().hex}")
-    new = absent_rows(rows, keys).withColumn("ingested_at", F.lit(stamp).cast("timestamp"))
+    stamped = rows.withColumn("ingested_at", F.lit(stamp).cast("timestamp") if stamps is None else stamps)
+    new = absent_rows(stamped, keys, "ingested_at")
     if key_buckets is not None:
         # One file per bucket and load.
         new = new.repartition(key_buckets, "unique_key")
@@ -102,11 +105,6 @@ def rows_loaded_at(spark: SparkSession, table_path: str, stamp: dt.datetime) ->
     )
 
 
-def rows_loaded_since(spark: SparkSession, table_path: str, stamp: dt.datetime) -> DataFrame:
-    """Rows of the table written by loads stamped `stamp` or later."""
-    return read_requests(spark, table_path).where(F.col("ingested_at") >= F.lit(stamp).cast("timestamp"))
-
-
 ALREADY_STORED = "unique_key is stored"
 
 

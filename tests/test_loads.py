@@ -191,6 +191,43 @@ def test_replay_equals_single_file_loads(spark, feed, wh, data_root, scratch):
     assert runs[0] == runs[1]
 
 
+def test_replay_takes_as_many_jobs_for_many_files(spark, scratch):
+    """Made-up deliveries, some of them of old requests with a newer creation time, against a plain walk."""
+    columns = "src_file string, src_row long, unique_key string, created_date string, closed_date string, complaint_type string, descriptor string, borough string, latitude string, longitude string, field_count int"
+    rows = []
+    for i in range(400):
+        file, key, day = i // 10, (i * 37) % 90 + 1, (i * i) % 23 + i // 16
+        created = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        rows.append((f"f{file:02d}.csv", i % 10, str(key), f"{created:%Y-%m-%d %H:%M:%S}", None, "Noise", None, "BRONX", None, None, 8))
+    jobs = []
+    for n_files in (2, 40):
+        wh = loads.Warehouse(f"{scratch}/{n_files}")
+        some = [r for r in rows if r[0] < f"f{n_files:02d}.csv"]
+        group = f"replay {scratch} {n_files}"
+        spark.sparkContext.setJobGroup(group, group)
+        out = loads.replay_incremental(spark.createDataFrame(some, columns), wh).orderBy("src_file").collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        spark.sparkContext.setJobGroup("", "")
+        table, mark, want = {}, None, []
+        for name in sorted({r[0] for r in some}):
+            seen, below, inserted = set(), 0, 0
+            for r in (r for r in some if r[0] == name and not (r[2] in seen or seen.add(r[2]))):
+                pair = (dt.datetime.fromisoformat(r[3]), int(r[2]))
+                if mark is not None and pair <= mark:
+                    below += 1
+                elif pair[1] not in table:
+                    table[pair[1]], inserted = pair, inserted + 1
+            mark = max(table.values())
+            want.append((name, below, inserted, *mark))
+        assert [tuple(r) for r in out] == want
+        assert {r["unique_key"]: (r["created_at"], r["unique_key"]) for r in _keys(spark, wh).collect()} == table
+        completed = Ledger(spark, wh.ledger_path).read().orderBy("id").collect()
+        assert [(r["rows_inserted"], r["last_unique_key"]) for r in completed] == [(w[2], w[4]) for w in want]
+        per_load = {r["ingested_at"]: r["count"] for r in _keys(spark, wh).groupBy("ingested_at").count().collect()}
+        assert [per_load.get(r["completed_at"], 0) for r in completed] == [w[2] for w in want]
+    assert jobs[1] < 2 * jobs[0]
+
+
 def test_report_is_one_document_of_the_day_the_run_began(spark, feed, wh):
     times = iter([dt.datetime(2024, 12, 1, 23, 59, tzinfo=dt.timezone.utc)])
     later = dt.datetime(2024, 12, 2, 0, 5, tzinfo=dt.timezone.utc)
