@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
@@ -23,10 +23,12 @@ from civicflow.plans.staging import remove_folder
 
 @dataclass(frozen=True)
 class Summary:
-    """How a summary is totalled (one row per `keys`), merged column by column, and shown to readers."""
+    """How a summary is totalled (one row per `keys`), merged column by column, and shown to readers.
+
+    For `refresh_each_load`, `totals` also takes the name of a column to total by besides the keys."""
 
     keys: tuple[str, ...]
-    totals: Callable[[DataFrame], DataFrame]
+    totals: Callable[..., DataFrame]
     merge: Callable[[str], Column] = F.sum
     shown: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
@@ -97,18 +99,25 @@ class VersionedSummaries:
             observed.drop(_NEW).write.parquet(path)
             pointers.append((name, path, seq, seen.get["rows"], requests, newest))
             counts.append((name, seen.get["rows"], seen.get["new"]))
-        self.spark.createDataFrame(pointers, _POINTERS).coalesce(1).write.mode("append").parquet(self.pointer_path)
-        self._remove_replaced([p[1] for p in pointers])
+        written = [p[1] for p in pointers]
+        self._switch(pointers, written, written)
         return counts
 
-    def _remove_replaced(self, current: list[str]) -> None:
-        now = time.monotonic()
-        self._replaced |= {path: now for path in self._written}
-        self._written = current
+    def _switch(self, pointers: list[tuple], current: list[str], written: list[str]) -> None:
+        """Point readers to the folders `current`. `written` are all that this refresh made."""
+        self.spark.createDataFrame(pointers, _POINTERS).coalesce(1).write.mode("append").parquet(self.pointer_path)
+        now, mine = time.monotonic(), [*self._written, *written]
+        self._replaced |= {path: now for path in mine if path not in current}
+        self._written = [path for path in mine if path in current]
         for path in [p for p, since in self._replaced.items() if now - since >= self.keep_for.total_seconds()]:
             remove_folder(self.spark, path)
             del self._replaced[path]
 
+    @staticmethod
+    def _is_new(newest: int | None) -> Column:
+        stamp = F.col("ingested_at")
+        return stamp.isNotNull() if newest is None else stamp > F.timestamp_micros(F.lit(newest))
+
     def _recompute(self, requests: DataFrame) -> list[tuple[str, int, int]]:
         held = requests.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("ingested_at")).alias("newest")).first()
         totals = {name: s.totals(requests).withColumn(_NEW, F.lit(True)) for name, s in self.summaries.items()}
@@ -133,10 +142,9 @@ class VersionedSummaries:
         if current.keys() != self.summaries.keys() or len(known) != 1:
             return self._recompute(requests)
         held, newest = known.pop()
-        stamp = F.col("ingested_at")
-        is_new = stamp.isNotNull() if newest is None else stamp > F.timestamp_micros(F.lit(newest))
+        is_new = self._is_new(newest)
         found = requests.agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(is_new).alias("new"), F.unix_micros(F.max(stamp)).alias("newest")
+            F.count(F.lit(1)).alias("n"), F.count_if(is_new).alias("new"), F.unix_micros(F.max("ingested_at")).alias("newest")
         ).first()
         if found["n"] - found["new"] != held:
             return self._recompute(requests)
@@ -145,6 +153,60 @@ class VersionedSummaries:
         merged = {name: self._merged(s, current[name]["path"], requests.where(is_new)) for name, s in self.summaries.items()}
         return self._publish(merged, found["n"], found["newest"])
 
+    def refresh_each_load(self, requests: DataFrame) -> None:
+        """Merge the rows loaded since the last refresh, with a version for the table after every single load.
+
+        Loads are told apart by their stamp. All their versions are written in one pass, so many small
+        loads take little longer than one. Where `refresh_incremental` would recompute, this does too.
+        """
+        current = self._current()
+        known = {(p["requests"], p["newest"]) for p in current.values()}
+        if current.keys() != self.summaries.keys() or len(known) != 1:
+            self._recompute(requests)
+            return
+        held, newest = known.pop()
+        is_new, stamp = self._is_new(newest), F.unix_micros("ingested_at")
+        # One short row per load, and one for all rows that the summaries hold.
+        found = requests.groupBy(F.when(is_new, stamp).alias("stamp")).agg(F.count(F.lit(1)).alias("n")).collect()
+        loads = sorted((r["stamp"], r["n"]) for r in found if r["stamp"] is not None)
+        if sum(r["n"] for r in found if r["stamp"] is None) != held:
+            self._recompute(requests)
+            return
+        if not loads:
+            return
+        places = self.spark.createDataFrame([(s, i) for i, (s, _) in enumerate(loads)], "_stamp long, _load int")
+        added = requests.where(is_new).withColumn("_stamp", stamp).join(F.broadcast(places), "_stamp")
+        seq, pointers, last, written = time.time_ns(), [], [], []
+        for name, summary in self.summaries.items():
+            root = f"{self.root}/{name}/v{seq}_{uuid.uuid4().hex[:8]}"
+            states = self._after_each_load(summary, current[name]["path"], added, len(loads))
+            states.repartition("_load").write.partitionBy("_load").parquet(root)
+            stored = self.spark.read.schema(states.schema).parquet(root)
+            rows = {r["_load"]: r["count"] for r in stored.groupBy("_load").count().collect()}
+            written += [f"{root}/_load={i}" for i in rows]
+            path, requests_then = current[name]["path"], held
+            for i, (loaded_at, n) in enumerate(loads):
+                requests_then += n
+                # Without a row to show there is no folder, and the version before stays the right one.
+                path = f"{root}/_load={i}" if i in rows else path
+                pointers.append((name, path, seq + i, rows.get(i, 0), requests_then, loaded_at))
+            last.append(path)
+        self._switch(pointers, last, written)
+
+    def _after_each_load(self, summary: Summary, path: str, added: DataFrame, n_loads: int) -> DataFrame:
+        """The whole summary as it stands after each load, numbered from 0 in `_load`."""
+        old = self.spark.read.parquet(path)
+        values = [c for c in old.columns if c not in summary.keys]
+        changes = old.withColumn("_load", F.lit(-1)).unionByName(summary.totals(added, "_load"))
+        in_order = Window.partitionBy(*summary.keys).orderBy("_load")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        states = changes.select(
+            *summary.keys, *[summary.merge(c).over(so_far).alias(c) for c in values],
+            F.greatest("_load", F.lit(0)).alias("_from"), F.lead("_load", 1, n_loads).over(in_order).alias("_next"),
+        )
+        # A total stays as it is until the next load that changes it.
+        return states.where("_from < _next").select(*summary.keys, *values, F.explode(F.sequence("_from", F.expr("_next - 1"))).alias("_load"))
+
     def _merged(self, summary: Summary, path: str, added: DataFrame) -> DataFrame:
         old = self.spark.read.parquet(path)
         values = [c for c in old.columns if c not in summary.keys]
