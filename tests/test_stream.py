@@ -113,6 +113,27 @@ def test_a_load_that_broke_off_is_counted_once(spark, monkeypatch):
         assert sorted(FileStreamLoad(wh).summaries(spark).read(name).collect()) == sorted(fn(table).collect())
 
 
+def test_files_loaded_together_each_have_their_summary(spark):
+    wh = _new_warehouse(spark)
+    incoming = f"{wh.root}/incoming"
+    for name, text in (("sr_1.csv", DAY1), ("sr_2.csv", DAY2), ("sr_3.csv", DAY3), ("sr_4.csv", DAY1)):
+        _deliver(incoming, name, text)
+    load = FileStreamLoad(wh)
+    assert load.load_arrived(spark, incoming, files_at_once=None) == 4
+    assert _counts(spark, wh) == {"sr_1.csv": (3, 1, 2, 0), "sr_2.csv": (2, 1, 0, 1), "sr_3.csv": (2, 1, 1, 0), "sr_4.csv": (3, 0, 2, 1)}
+    table = T.read_requests(spark, wh.requests_path)
+    stamps = [r["stamp"] for r in load.progress(spark).orderBy("src_file").collect()]
+    pointers = spark.read.parquet(f"{wh.views_root}/_pointers").where(F.col("newest") >= stamps[0]).orderBy("seq").collect()
+    for name, fn in ((C.DAY_BOROUGH_VIEW, S.complaints_by_day_borough), (C.TYPE_MONTH_VIEW, S.type_month_totals)):
+        versions = [p for p in pointers if p["view_name"] == name]
+        # The last file adds nothing, so it leaves the summaries as they are.
+        assert [p["newest"] for p in versions] == stamps[:3]
+        for p in versions:
+            then = table.where(F.unix_micros("ingested_at") <= p["newest"])
+            assert sorted(spark.read.parquet(p["path"]).collect()) == sorted(fn(then).collect())
+            assert p["row_count"] == fn(then).count() and p["requests"] == then.count()
+
+
 def test_nightly_load_takes_late_files(spark):
     wh = _new_warehouse(spark)
     incoming = f"{wh.root}/incoming"
