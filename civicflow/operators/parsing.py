@@ -107,3 +107,14 @@ def parse_records(
         typed("_lon").alias("longitude"),
         "parse_error",
     )
+
+
+def parsed_rows(parsed: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Rows of `parse_records` without a parse error, which meet `condition` over the typed columns.
+
+    A condition on a new id can't move below the parser, which would otherwise run anew for every
+    condition, here and in later steps."""
+    valid = (F.col("_checked") >= 0) & F.col("parse_error").isNull()
+    if condition is not None:
+        valid = valid & condition
+    return parsed.withColumn("_checked", F.monotonically_increasing_id()).where(valid).drop("_checked")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
+from civicflow.operators.parsing import parsed_rows
 from civicflow.operators.rules import default_rules, first_failed_rule, in_bounding_box, positive_key, time_ordered
 from civicflow.plans.quality import labelled_feed_sql
 from civicflow.plans.tables import insert_if_absent, read_requests
@@ -22,9 +23,7 @@ def request_versions(parsed: DataFrame, requests: DataFrame) -> DataFrame:
 
     They follow each other by `delivered`, `src_file` and `src_row`. `src_file` names the file a version
     came from, NULL for the stored row."""
-    # A condition on a new id can't move below the parser, which would otherwise run anew for every rule.
-    valid = (F.col("_checked") >= 0) & F.col("parse_error").isNull() & first_failed_rule(default_rules()).isNull()
-    delivered = parsed.withColumn("_checked", F.monotonically_increasing_id()).where(valid)
+    delivered = parsed_rows(parsed, first_failed_rule(default_rules()).isNull())
     return requests.select(
         "unique_key", *_PAYLOAD, F.lit(None).cast("string").alias("src_file"), F.lit(None).cast("long").alias("src_row"),
         F.lit(False).alias("delivered"),
