@@ -143,7 +143,9 @@ def constraint_checked_write(
         counts = judged.agg(
             F.count_if(F.col("reason") == ALREADY_STORED).alias("present"), F.count("reason").alias("skipped")
         ).first()
-        written, _ = insert_if_absent(judged.where("reason is null"), table_path, ingested_at, key_buckets=key_buckets)
+        # Stored keys are matched already.
+        nothing = spark.createDataFrame([], "unique_key long")
+        written, _ = insert_if_absent(judged.where("reason is null"), table_path, ingested_at, nothing, key_buckets)
     return spark.createDataFrame(
         [(written, counts["skipped"] - counts["present"], counts["present"])],
         "written bigint, skipped_constraint bigint, skipped_present bigint",
