@@ -6,7 +6,7 @@ key in source order (so an invalid first row hides a valid later one), then the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
@@ -21,16 +21,18 @@ def label_parsed(
     parsed: DataFrame,
     group_cols: tuple[str, ...] = (),
     include_blank_type: bool = False,
+    failed_rule: Column | None = None,
 ) -> DataFrame:
     """Add `disposition` to parsed rows. `group_cols` (e.g. a batch or a file) scope the
-    de-duplication: the first row per key *within each group* survives."""
+    de-duplication: the first row per key *within each group* survives. `failed_rule` is the
+    label of the first failed rule, for rows that no longer carry the columns the rules read."""
     marked = first_in_group(
         parsed.withColumn("_dedup_key", F.when(F.col("parse_error").isNull(), F.col("unique_key"))),
         group_cols=[*group_cols, "_dedup_key"],
         order_cols=SOURCE_ORDER,
         flag="_is_first",
     )
-    rule_label = first_failed_rule(default_rules(include_blank_type))
+    rule_label = first_failed_rule(default_rules(include_blank_type)) if failed_rule is None else failed_rule
     disposition = (
         F.when(F.col("parse_error").isNotNull(), F.col("parse_error"))
         .when(~F.col("_is_first"), F.lit(C.DUPLICATE))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from civicflow import contract as C
 from civicflow.operators.labelling import label_feed, label_parsed
 from civicflow.operators.ordering import ROW_ID, first_in_group, global_ordinal, with_row_id
-from civicflow.operators.parsing import parse_records
+from civicflow.operators.parsing import parse_records, parsed_rows
+from civicflow.operators.rules import default_rules, first_failed_rule
 from civicflow.plans import quality as Q
 from civicflow.plans import summaries as S
 from civicflow.plans import stored_summaries as SS
@@ -242,10 +243,12 @@ def assign_batches(feed: DataFrame, batch_size: int = C.DEFAULT_BATCH_SIZE,
                    formats: tuple[str, ...] = C.TIMESTAMP_FORMATS) -> DataFrame:
     """Parsed rows (no parse error) numbered from 0 in source order, with batch = ordinal / N.
     A batch size of 0 acts as 1."""
+    return _in_batches(parsed_rows(parse_records(with_row_id(feed), formats=formats)), batch_size)
+
+
+def _in_batches(rows: DataFrame, batch_size: int) -> DataFrame:
     n = max(int(batch_size), 1)
-    parsed = parse_records(with_row_id(feed), formats=formats)
-    ok = parsed.where(F.col("parse_error").isNull())
-    numbered = global_ordinal(ok, ["src_file", "src_row", ROW_ID])
+    numbered = global_ordinal(rows, ["src_file", "src_row", ROW_ID])
     return numbered.withColumn("batch", F.floor(F.col("ordinal") / F.lit(n)).cast("long"))
 
 
@@ -276,13 +279,25 @@ def batched_load(
     spark = configure(feed.sparkSession)
     run = Run(spark, wh, "full", clock, run_id)
     try:
-        with staged(label_batches(feed, batch_size, formats)) as labelled:
+        # Rows are numbered and labelled by what that takes; only those to insert are moved as a whole.
+        parsed = parsed_rows(parse_records(with_row_id(feed), formats=formats))
+        narrow = parsed.select(
+            "src_file", "src_row", ROW_ID, "unique_key", "parse_error", first_failed_rule(default_rules()).alias("failed_rule")
+        )
+        labels = label_parsed(_in_batches(narrow, batch_size), group_cols=("batch",), failed_rule=F.col("failed_rule"))
+        with staged(labels.select(ROW_ID, "ordinal", "batch", "unique_key", "disposition")) as labelled:
             c = labelled.agg(
                 F.count(F.lit(1)).alias("extracted"),
                 F.coalesce(F.max("batch") + 1, F.lit(0)).alias("batches"),
                 F.count_if(F.col("disposition") != C.CLEAN).alias("rejected"),
             ).first()
-            inserted, _ = T.insert_if_absent(earliest_clean_per_key(labelled), wh.requests_path, clock(), key_buckets=wh.key_buckets)
+            # Batches follow the source order, so a key's least ordinal is in the earliest batch.
+            firsts = Q.clean_rows(labelled).groupBy("unique_key").agg(F.min_by(ROW_ID, "ordinal").alias(ROW_ID))
+            new = firsts.join(T.stored_keys(spark, wh.requests_path, wh.key_buckets), "unique_key", "left_anti")
+            inserted, _ = T.insert_if_absent(
+                parsed.join(new.select(ROW_ID), ROW_ID, "left_semi"), wh.requests_path, clock(),
+                known_keys=spark.createDataFrame([], "unique_key long"), key_buckets=wh.key_buckets,
+            )
         wm = table_watermark(spark, wh.requests_path)
         run.finish("completed", c["extracted"], inserted, c["extracted"] - inserted, wm)
     except Exception:
