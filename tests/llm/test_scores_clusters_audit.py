@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civicflow.llm import context_mixing
 from civicflow.llm.centroids import cluster_vectors
 from civicflow.llm.context_mixing import score_texts
 from civicflow.llm.filter_audit import count_failures, report_orders
@@ -102,3 +103,12 @@ def test_audit_takes_back_what_a_smaller_id_changes(spark, files_at_once):
                 shares[part, f] += row[1]
     found = {(r["part"], r["filter_order"], r["step"]): [r[c] for c in ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")] for r in got}
     assert found == {(p, o, s): [*row, shares[p, o[s - 1]]] for (p, o, s), row in expected.items()}
+
+
+def test_mixing_learns_its_weights_from_all_texts(spark, monkeypatch):
+    # Made-up texts, one block of them per partition.
+    texts = spark.range(0, 70, 1, 70).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words and number "), "id").alias("text"))
+    used, gathered = [], context_mixing._gathered
+    monkeypatch.setattr(context_mixing, "_gathered", lambda blocks, run: (used.append(blocks.count()), gathered(blocks, run))[1])
+    assert context_mixing.score_texts(texts, "doc_id", "text", F.lit(False)).count() == 70
+    assert used == [70, 70]
