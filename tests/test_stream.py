@@ -113,6 +113,25 @@ def test_a_load_that_broke_off_is_counted_once(spark, monkeypatch):
         assert sorted(FileStreamLoad(wh).summaries(spark).read(name).collect()) == sorted(fn(table).collect())
 
 
+def test_files_that_broke_off_together_are_completed_once(spark, monkeypatch):
+    wh = _new_warehouse(spark)
+    incoming = f"{wh.root}/incoming"
+    for name, text in (("sr_1.csv", DAY1), ("sr_2.csv", DAY2), ("sr_3.csv", DAY3)):
+        _deliver(incoming, name, text)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileStreamLoad, "_finish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            FileStreamLoad(wh).load_arrived(spark, incoming, files_at_once=None)
+    assert T.read_requests(spark, wh.requests_path).count() == 4 and _counts(spark, wh) == {}
+    assert FileStreamLoad(wh).load_arrived(spark, incoming, files_at_once=None) == 3
+    assert _counts(spark, wh) == {"sr_1.csv": (3, 1, 2, 0), "sr_2.csv": (2, 1, 0, 1), "sr_3.csv": (2, 1, 1, 0)}
+    assert T.read_requests(spark, wh.requests_path).count() == 4
+
+
 def test_files_loaded_together_each_have_their_summary(spark):
     wh = _new_warehouse(spark)
     incoming = f"{wh.root}/incoming"
