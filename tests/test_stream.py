@@ -130,6 +130,7 @@ def test_files_that_broke_off_together_are_completed_once(spark, monkeypatch):
     assert FileStreamLoad(wh).load_arrived(spark, incoming, files_at_once=None) == 3
     assert _counts(spark, wh) == {"sr_1.csv": (3, 1, 2, 0), "sr_2.csv": (2, 1, 0, 1), "sr_3.csv": (2, 1, 1, 0)}
     assert T.read_requests(spark, wh.requests_path).count() == 4
+    assert sorted(r["record_no"] for r in stream_quarantine(spark, wh).collect()) == [2, 2, 3]
 
 
 def test_files_loaded_together_each_have_their_summary(spark):
