@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
-from civicflow.operators.ordering import with_row_id
-from civicflow.operators.parsing import parse_records
-from civicflow.operators.rules import borough_allowed, in_bounding_box, positive_key, time_ordered
+from civicflow.operators.ordering import ROW_ID, first_in_group, first_rows, with_row_id
+from civicflow.operators.parsing import parse_records, parsed_rows
+from civicflow.operators.rules import borough_allowed, in_bounding_box, positive_key, rule_violations, time_ordered
 from civicflow.plans import loads
 from civicflow.plans import tables as T
 from civicflow.plans.ledger import Ledger
@@ -238,6 +238,21 @@ def test_report_is_one_document_of_the_day_the_run_began(spark, feed, wh):
     assert document["watermarks"]["last_unique_key"] == row["watermarks"]["last_unique_key"]
 
 
+def test_first_rows_stay_where_their_key_is_matched(spark, feed, wh):
+    ok = parsed_rows(parse_records(with_row_id(feed)))
+    order = ["src_file", "src_row", ROW_ID]
+    rows = first_rows(ok, ["unique_key"], order)
+    want = first_in_group(ok, ["unique_key"], order, "_keep").where("_keep").drop("_keep")
+    assert rows.count() > 0 and rows.exceptAll(want).count() == want.exceptAll(rows).count() == 0
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rows.join(T.stored_keys(spark, wh.requests_path), "unique_key", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_insert_if_absent_never_updates(spark, feed, wh):
     stored = _keys(spark, wh).cache()
     rows = T.typed_columns(stored.limit(5)).withColumn("complaint_type", F.lit("changed"))
