@@ -238,6 +238,15 @@ def test_report_is_one_document_of_the_day_the_run_began(spark, feed, wh):
     assert document["watermarks"]["last_unique_key"] == row["watermarks"]["last_unique_key"]
 
 
+def test_batched_load_stores_no_texts_between_its_steps(spark, feed, wh, monkeypatch):
+    kept, staged = [], loads.staged
+    monkeypatch.setattr(loads, "staged", lambda df, *by: (kept.append(df.columns), staged(df, *by))[1])
+    before = _keys(spark, wh).count()
+    out = loads.batched_load(feed, wh, batch_size=100).first()
+    assert kept and not {"complaint_type", "descriptor", "latitude"} & set(kept[0])
+    assert out["inserted"] > 0 and _keys(spark, wh).count() == before + out["inserted"]
+
+
 def test_first_rows_stay_where_their_key_is_matched(spark, feed, wh):
     ok = parsed_rows(parse_records(with_row_id(feed)))
     order = ["src_file", "src_row", ROW_ID]
