@@ -262,6 +262,12 @@ def test_first_rows_stay_where_their_key_is_matched(spark, feed, wh):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_rules_dont_run_the_parser_again(spark, feed):
+    parsed = parse_records(with_row_id(feed))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (parsed, rule_violations(parsed_rows(parsed)))]
+    assert 0 < plans[1].count("created_date") <= plans[0].count("created_date")
+
+
 def test_insert_if_absent_never_updates(spark, feed, wh):
     stored = _keys(spark, wh).cache()
     rows = T.typed_columns(stored.limit(5)).withColumn("complaint_type", F.lit("changed"))
