@@ -122,7 +122,8 @@ class FileStreamLoad:
         records = as_feed(csv_scan(spark, [path for _, path, _ in files], recursive=False, base=base, with_row_id=True))
         records = records.withColumn("raw_unique_key", F.col("unique_key"))
         parsed = parse_records(records, formats=self.formats, keep=("src_file", "src_row", "raw_unique_key"))
-        with staged(label_parsed(parsed, group_cols=("src_file",))) as labelled:
+        # Labelling reads the rows twice; the files are parsed once.
+        with staged(parsed) as rows, staged(label_parsed(rows, group_cols=("src_file",))) as labelled:
             labelled.where(F.col("disposition") != C.CLEAN).select(
                 "src_file", F.col("src_row").alias("record_no"), "disposition", F.col("raw_unique_key").alias("unique_key")
             ).write.mode("overwrite").parquet(f"{self.wh.quarantine_root}/stream/run_date={loaded_at:%Y-%m-%d}/batch={first}")

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow import contract as C
+from civicflow.operators.labelling import label_parsed
 from civicflow.plans import loads
 from civicflow.plans import summaries as S
 from civicflow.plans import tables as T
+from civicflow.streaming import file_stream
 from civicflow.streaming.file_stream import FileStreamLoad, start_file_stream, stream_quarantine
 from civicflow.streaming.nightly import nightly_load
 
@@ -154,6 +156,21 @@ def test_files_loaded_together_each_have_their_summary(spark):
             assert p["row_count"] == fn(then).count() and p["requests"] == then.count()
 
 
+def test_arrived_files_are_parsed_before_they_are_labelled(spark, monkeypatch):
+    wh = _new_warehouse(spark)
+    _deliver(f"{wh.root}/incoming", "sr_1.csv", DAY1)
+    plans = []
+
+    def label(parsed, **options):
+        plans.append(parsed._jdf.queryExecution().optimizedPlan().toString())
+        return label_parsed(parsed, **options)
+
+    monkeypatch.setattr(file_stream, "label_parsed", label)
+    assert FileStreamLoad(wh).load_arrived(spark, f"{wh.root}/incoming") == 1
+    assert len(plans) == 1 and " parquet" in plans[0] and " csv" not in plans[0]
+    assert _counts(spark, wh) == {"sr_1.csv": (3, 1, 2, 0)}
+
+
 def test_nightly_load_takes_late_files(spark):
     wh = _new_warehouse(spark)
     incoming = f"{wh.root}/incoming"
