@@ -11,8 +11,11 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +45,7 @@ COLUMN_STATISTICS = {"columns": Summary((), S.column_totals, S.merge_column_tota
 # `requests` and `newest` (microseconds) say which rows of the request table a version holds.
 _POINTERS = "view_name string, path string, seq long, row_count long, requests long, newest long"
 _NEW = "_from_new_rows"
+T = TypeVar("T")
 
 
 class VersionedSummaries:
@@ -88,17 +92,26 @@ class VersionedSummaries:
             raise FileNotFoundError(f"summary {name!r} has never been refreshed")
         return self.summaries[name].shown(self.spark.read.parquet(path))
 
+    def _for_each(self, write: Callable[[str], T]) -> dict[str, T]:
+        """Call `write` for all summaries at the same time: one alone leaves most of the cluster idle."""
+        with ThreadPoolExecutor(len(self.summaries)) as pool:
+            return dict(zip(self.summaries, pool.map(inheritable_thread_target(self.spark)(write), self.summaries), strict=True))
+
     def _publish(self, totals: dict[str, DataFrame], requests: int, newest: int | None) -> list[tuple[str, int, int]]:
         """Write every summary, then switch readers to all of them at once."""
         seq = time.time_ns()
-        pointers, counts = [], []
-        for name, contents in totals.items():
+
+        def write(name: str) -> tuple[str, dict]:
             path = f"{self.root}/{name}/v{seq}_{uuid.uuid4().hex[:8]}"
             seen = Observation(f"summary_{uuid.uuid4().hex}")
-            observed = contents.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(_NEW).alias("new"))
+            observed = totals[name].observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(_NEW).alias("new"))
             observed.drop(_NEW).write.parquet(path)
-            pointers.append((name, path, seq, seen.get["rows"], requests, newest))
-            counts.append((name, seen.get["rows"], seen.get["new"]))
+            return path, seen.get
+
+        pointers, counts = [], []
+        for name, (path, seen) in self._for_each(write).items():
+            pointers.append((name, path, seq, seen["rows"], requests, newest))
+            counts.append((name, seen["rows"], seen["new"]))
         written = [p[1] for p in pointers]
         self._switch(pointers, written, written)
         return counts
@@ -177,12 +190,15 @@ class VersionedSummaries:
         places = self.spark.createDataFrame([(s, i) for i, (s, _) in enumerate(loads)], "_stamp long, _load int")
         added = requests.where(is_new).withColumn("_stamp", stamp).join(F.broadcast(places), "_stamp")
         seq, pointers, last, written = time.time_ns(), [], [], []
-        for name, summary in self.summaries.items():
+
+        def write(name: str) -> tuple[str, dict[int, int]]:
             root = f"{self.root}/{name}/v{seq}_{uuid.uuid4().hex[:8]}"
-            states = self._after_each_load(summary, current[name]["path"], added, len(loads))
+            states = self._after_each_load(self.summaries[name], current[name]["path"], added, len(loads))
             states.repartition("_load").write.partitionBy("_load").parquet(root)
             stored = self.spark.read.schema(states.schema).parquet(root)
-            rows = {r["_load"]: r["count"] for r in stored.groupBy("_load").count().collect()}
+            return root, {r["_load"]: r["count"] for r in stored.groupBy("_load").count().collect()}
+
+        for name, (root, rows) in self._for_each(write).items():
             written += [f"{root}/_load={i}" for i in rows]
             path, requests_then = current[name]["path"], held
             for i, (loaded_at, n) in enumerate(loads):

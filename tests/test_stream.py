@@ -3,7 +3,9 @@ age is loaded, and a file sent again under another name adds nothing. The delive
 
 import os
 import tempfile
+import threading
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,6 +173,27 @@ def test_arrived_files_are_parsed_before_they_are_labelled(spark, monkeypatch):
     assert _counts(spark, wh) == {"sr_1.csv": (3, 1, 2, 0)}
 
 
+def test_summaries_are_written_at_the_same_time(spark):
+    wh = _new_warehouse(spark)
+    _deliver(f"{wh.root}/incoming", "sr_1.csv", DAY1)
+    load = FileStreamLoad(wh)
+    load.initialise(spark)
+    both = threading.Barrier(2)
+
+    def waiting(summary):
+        def totals(*args):
+            both.wait(timeout=60)
+            return summary.totals(*args)
+
+        return replace(summary, totals=totals)
+
+    stored = load.summaries(spark)
+    stored.summaries = {name: waiting(s) for name, s in stored.summaries.items()}
+    assert load.load_arrived(spark, f"{wh.root}/incoming") == 1
+    table = T.read_requests(spark, wh.requests_path)
+    assert sorted(stored.read(C.DAY_BOROUGH_VIEW).collect()) == sorted(S.complaints_by_day_borough(table).collect())
+
+
 def test_nightly_load_takes_late_files(spark):
     wh = _new_warehouse(spark)
     incoming = f"{wh.root}/incoming"
