@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,29 @@ def test_mixing_learns_its_weights_from_all_texts(spark, monkeypatch):
     monkeypatch.setattr(context_mixing, "_gathered", lambda blocks, run: (used.append(blocks.count()), gathered(blocks, run))[1])
     assert context_mixing.score_texts(texts, "doc_id", "text", F.lit(False)).count() == 70
     assert used == [70, 70]
+
+
+def test_mixing_reads_one_block_of_texts_at_a_time(spark, monkeypatch):
+    # Made-up texts: four blocks of them in one partition.
+    texts = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words and number "), "id").alias("text"))
+    at_once, gathered = [], context_mixing._gathered
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    def watched(blocks, run):
+        at_once.append([r["n"] for r in blocks.mapInArrow(sizes, "n long").collect()])
+        return gathered(blocks, run)
+
+    monkeypatch.setattr(context_mixing, "_gathered", watched)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        scores = context_mixing.score_texts(texts, "doc_id", "text", F.lit(False))
+        assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10"
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert at_once == [[1] * 4] * 2
+    # The result belongs to the caller's session.
+    scores.createOrReplaceTempView("mixing_scores")
+    assert spark.table("mixing_scores").count() == 40
